@@ -22,14 +22,12 @@ sequentially, which the rule itself requires.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import month_key
 from stockflow.operators.machines import position_labels, resolve_positions
+from stockflow.session import shared_dir
 
 RECEIPT_KIND = "receipt"
 ISSUE_KIND = "issue"
@@ -83,57 +81,69 @@ def validate_requests(requests: DataFrame, machines: DataFrame, positions: DataF
     return resolved.withColumns({"position_id": position_id, "status": status, "post_reason": reason})
 
 
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply requests sorted by (part, order) one by one, carrying each part's balance."""
-    part = object()
-    balance = None
-    exists = False
-    for pdf in batches:
-        ids = pdf["request_id"].tolist()
-        mats = pdf["material_no"].tolist()
-        kinds = pdf["kind"].tolist()
-        qty = pdf["quantity"].tolist()
-        foc = pdf["is_foc"].tolist()
-        pre = pdf["pre_status"].tolist()
-        known = pdf["_known"].tolist()
-        opening = pdf["_opening"].tolist()
-        statuses = []
-        after = []
-        for i in range(len(ids)):
-            if mats[i] != part:
-                part = mats[i]
-                exists = bool(known[i]) if known[i] is not None and known[i] == known[i] else False
-                o = opening[i]
-                balance = None if o is None or o != o else int(o)
-            if pre[i] is not None and pre[i] == pre[i]:
-                status = pre[i]
-            elif kinds[i] == RECEIPT_KIND:
-                balance = (balance or 0) + int(qty[i])
-                exists = True
-                status = ACCEPTED
-            elif kinds[i] == ISSUE_KIND:
-                q = int(qty[i])
-                free = bool(foc[i])
-                if not exists or balance is None:
-                    status = UNKNOWN_PART
-                elif not free and q > balance:
-                    status = INSUFFICIENT_STOCK
+def make_fold():
+    """The per-partition fold for ``mapInPandas``.
+
+    It is built inside a function so that it travels to the Python workers by
+    value and needs nothing from this package there.
+    """
+    receipt_kind, issue_kind = RECEIPT_KIND, ISSUE_KIND
+    accepted, unknown_part, insufficient = ACCEPTED, UNKNOWN_PART, INSUFFICIENT_STOCK
+
+    def fold(batches):
+        import pandas as pd
+
+        part = object()
+        balance = None
+        exists = False
+        for pdf in batches:
+            ids = pdf["request_id"].tolist()
+            mats = pdf["material_no"].tolist()
+            kinds = pdf["kind"].tolist()
+            qty = pdf["quantity"].tolist()
+            foc = pdf["is_foc"].tolist()
+            pre = pdf["pre_status"].tolist()
+            known = pdf["_known"].tolist()
+            opening = pdf["_opening"].tolist()
+            statuses = []
+            after = []
+            for i in range(len(ids)):
+                if mats[i] != part:
+                    part = mats[i]
+                    exists = known[i] is not None and known[i] == known[i] and bool(known[i])
+                    o = opening[i]
+                    balance = None if o is None or o != o else int(o)
+                if pre[i] is not None and pre[i] == pre[i]:
+                    status = pre[i]
+                elif kinds[i] == receipt_kind:
+                    balance = (balance or 0) + int(qty[i])
+                    exists = True
+                    status = accepted
+                elif kinds[i] == issue_kind:
+                    q = int(qty[i])
+                    free = bool(foc[i])
+                    if not exists or balance is None:
+                        status = unknown_part
+                    elif not free and q > balance:
+                        status = insufficient
+                    else:
+                        status = accepted
+                        if not free:
+                            balance -= q
                 else:
-                    status = ACCEPTED
-                    if not free:
-                        balance -= q
-            else:
-                status = INVALID_QUANTITY
-            statuses.append(status)
-            after.append(balance if exists else None)
-        yield pd.DataFrame(
-            {
-                "request_id": pd.Series(ids, dtype="int64"),
-                "material_no": pd.Series(mats, dtype="object"),
-                "status": pd.Series(statuses, dtype="object"),
-                "stock_after": pd.Series(after, dtype="Int64"),
-            }
-        )
+                    status = None
+                statuses.append(status)
+                after.append(balance if exists else None)
+            yield pd.DataFrame(
+                {
+                    "request_id": pd.Series(ids, dtype="int64"),
+                    "material_no": pd.Series(mats, dtype="object"),
+                    "status": pd.Series(statuses, dtype="object"),
+                    "stock_after": pd.Series(after, dtype="Int64"),
+                }
+            )
+
+    return fold
 
 
 def stock_guard(
@@ -167,7 +177,7 @@ def stock_guard(
     )
     return ordered.select(
         "request_id", "material_no", "kind", "quantity", "is_foc", "pre_status", "_known", "_opening"
-    ).mapInPandas(_fold, FOLD_SCHEMA)
+    ).mapInPandas(make_fold(), FOLD_SCHEMA)
 
 
 def admit_requests(requests: DataFrame, parts: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -387,9 +397,14 @@ def post_requests(
     requests: DataFrame,
     order: list[str] | None = None,
     id_base: int | None = None,
+    keep=None,
 ) -> dict[str, DataFrame]:
     """The whole posting step over distinct requests.
 
+    ``keep`` materialises the stock-guard decisions once (by default a
+    checkpoint into the shared folder) so the fold never runs again for each
+    of its three consumers.
+
     Returns ``statuses`` (request_id, material_no, status, stock_after),
     ``ledger_changes`` (new versions of touched ledger rows, ledger columns)
     and ``part_changes`` (new versions of touched parts).  Both change sets
@@ -401,6 +416,11 @@ def post_requests(
     validated = validate_requests(distinct_requests(requests), machines, positions)
     pre = F.when(F.col("status") != VALID, F.col("status"))
     decided = stock_guard(validated, parts, order, pre)
+    if keep is None:
+        shared_dir(requests.sparkSession)
+        decided = decided.checkpoint(eager=True)
+    else:
+        decided = keep(decided)
     accepted = validated.join(
         decided.where(F.col("status") == ACCEPTED).select("request_id"), "request_id", "left_semi"
     ).drop("status")

@@ -27,28 +27,38 @@ def search_counts(searches: DataFrame, parts: DataFrame) -> DataFrame:
     return found.groupBy("session_id", "material_no").agg(F.count(F.lit(1)).cast("bigint").alias("searches"))
 
 
-def picker_labels(parts: DataFrame, employees: DataFrame, positions: DataFrame, machines: DataFrame) -> DataFrame:
-    """Display labels of the part, employee and position pickers.
+# Stock shown after the part label on the issue form ("on hand").
+ON_HAND_LABEL = "Tồn"
 
-    Parts read 'material_no - description - bin', employees
-    'employee_id - name', positions 'machine name - position label'.  ``key``
-    carries the value the picker hands to the posting operators.
+
+def picker_labels(parts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Display labels of the form pickers, one row per (picker, key).
+
+    * ``issue_part``:   'material_no - description (Tồn: stock)'
+    * ``receipt_part``: 'part_no - material_no - description'
+    * ``employee``:     'employee_id - name'
+
+    ``key`` carries the value the picker hands to the posting operators, so
+    no operator has to parse a key back out of a label.
     """
-    part_labels = parts.select(
-        F.lit("part").alias("picker"),
+    issue_part = parts.select(
+        F.lit("issue_part").alias("picker"),
         F.col("material_no").alias("key"),
-        label("material_no", "description", "bin").alias("label"),
+        F.concat(
+            label("material_no", "description"),
+            F.lit(f" ({ON_HAND_LABEL}: "),
+            F.coalesce(F.col("stock").cast("string"), F.lit("")),
+            F.lit(")"),
+        ).alias("label"),
     )
-    staff_labels = employees.select(
+    receipt_part = parts.select(
+        F.lit("receipt_part").alias("picker"),
+        F.col("material_no").alias("key"),
+        label("part_no", "material_no", "description").alias("label"),
+    )
+    staff = employees.select(
         F.lit("employee").alias("picker"),
         F.col("employee_id").alias("key"),
         label("employee_id", "name").alias("label"),
     )
-    pos = positions.select(F.col("id").alias("position_id"), F.col("mc_id"), F.col("mc_pos"))
-    m = machines.select(F.col("id").alias("mc_id"), F.col("name").alias("machine_name"))
-    position_labels = pos.join(m, "mc_id", "inner").select(
-        F.lit("position").alias("picker"),
-        F.col("position_id").cast("string").alias("key"),
-        label("machine_name", "mc_pos").alias("label"),
-    )
-    return part_labels.unionByName(staff_labels).unionByName(position_labels)
+    return issue_part.unionByName(receipt_part).unionByName(staff)
