@@ -152,6 +152,16 @@ SELECT
         WHERE m.im_ex_flag = 0) AS DECIMAL(38,2)) AS issued_value
 """
 
+FORMAT_AMOUNTS_SQL = f"""
+WITH k AS ({WAREHOUSE_KPIS_SQL})
+SELECT format('{{:,}}', total_stock) || ' cái' AS total_stock_text,
+       '$' || format('{{:,}}', CAST(round_even(stock_value, 0) AS HUGEINT)) AS stock_value_text,
+       format('{{:,}}', received) || ' cái' AS received_text,
+       format('{{:,}}', issued) || ' cái' AS issued_text,
+       '$' || format('{{:,}}', CAST(round_even(issued_value, 0) AS HUGEINT)) AS issued_value_text
+FROM k
+"""
+
 
 def priced_movements_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
