@@ -66,3 +66,24 @@ def label_field(col: Column | str, n: int, sep: str = " - ") -> Column:
     """Field ``n`` (1-based) of a display label built by :func:`label`."""
     c = F.col(col) if isinstance(col, str) else col
     return F.split_part(c, F.lit(sep), F.lit(n))
+
+
+def with_default(col: Column | str, value, blank: bool = False) -> Column:
+    """``col`` with NULL (and, with ``blank``, empty or white-space text) replaced by ``value``."""
+    c = F.col(col) if isinstance(col, str) else col
+    if blank:
+        c = F.when(strip_ws(c) == "", F.lit(None)).otherwise(c)
+    return F.coalesce(c, F.lit(value))
+
+
+def lenient_int(col: Column | str, default: int | None = None) -> Column:
+    """Text as a whole number; text that is not one gives ``default``."""
+    c = F.col(col) if isinstance(col, str) else col
+    parsed = strip_ws(c.cast("string")).try_cast("bigint")
+    return F.coalesce(parsed, F.lit(default).cast("bigint")) if default is not None else parsed
+
+
+def lenient_time(col: Column | str) -> Column:
+    """Text as a zoneless timestamp; text that is not one gives NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return strip_ws(c.cast("string")).try_cast("timestamp_ntz")

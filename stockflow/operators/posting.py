@@ -215,10 +215,11 @@ def merge_receipts(
         F.min_by("request_id", first).alias("first_request_id"),
     )
     touched = groups.select("material_no", "month")
+    receipts_in = ledger.where(F.col("direction") == 1)
+    if "month" not in ledger.columns:
+        receipts_in = receipts_in.withColumn("month", month_key("moved_at"))
     existing = (
-        ledger.where(F.col("direction") == 1)
-        .withColumn("month", month_key("moved_at"))
-        .join(touched, ["material_no", "month"], "left_semi")
+        receipts_in.join(touched, ["material_no", "month"], "left_semi")
         .groupBy("material_no", "month")
         .agg(
             F.min("movement_id").alias("matched_id"),
@@ -269,11 +270,12 @@ def merge_issues(
         F.sum("quantity").alias("_added"),
         F.min_by("requested_at", first).alias("_first_at"),
     )
-    touched = groups.where(F.col("_solo").isNull()).select(*fields, "day")
+    touched = groups.where(F.col("_solo").isNull()).select(*fields, "day", month_key("day").alias("month"))
+    issues_in = ledger.where(F.col("direction") == 0).withColumn("day", F.to_date("moved_at"))
+    if "month" not in ledger.columns:
+        issues_in = issues_in.withColumn("month", month_key("moved_at"))
     existing = (
-        ledger.where(F.col("direction") == 0)
-        .withColumn("day", F.to_date("moved_at"))
-        .join(touched, fields + ["day"], "left_semi")
+        issues_in.join(touched, fields + ["day", "month"], "left_semi")
         .groupBy(*fields, "day")
         .agg(
             F.min("movement_id").alias("matched_id"),
@@ -389,6 +391,11 @@ def next_id_base(ledger: DataFrame) -> int:
     return base
 
 
+def _checkpoint(df: DataFrame, name: str) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def post_requests(
     parts: DataFrame,
     ledger: DataFrame,
@@ -401,57 +408,37 @@ def post_requests(
 ) -> dict[str, DataFrame]:
     """The whole posting step over distinct requests.
 
-    ``keep`` materialises the stock-guard decisions once (by default a
-    checkpoint into the shared folder) so the fold never runs again for each
-    of its three consumers.
-
     Returns ``statuses`` (request_id, material_no, status, stock_after),
     ``ledger_changes`` (new versions of touched ledger rows, ledger columns)
     and ``part_changes`` (new versions of touched parts).  Both change sets
     come from the same accepted requests, so ledger and balances agree.
+
+    ``keep(df, name)`` stores an intermediate result once - the validated
+    requests and the stock-guard decisions - so that neither validation nor
+    the fold runs again for each consumer.  By default it is a checkpoint
+    into the shared folder.
     """
     order = order or ["requested_at"]
+    keep = keep or _checkpoint
     if id_base is None:
         id_base = next_id_base(ledger)
-    validated = validate_requests(distinct_requests(requests), machines, positions)
+    checked = validate_requests(distinct_requests(requests), machines, positions)
+    validated = keep(checked, "validated")
     pre = F.when(F.col("status") != VALID, F.col("status"))
-    decided = stock_guard(validated, parts, order, pre)
-    if keep is None:
-        shared_dir(requests.sparkSession)
-        decided = decided.checkpoint(eager=True)
-    else:
-        decided = keep(decided)
+    decided = keep(stock_guard(validated, parts, order, pre), "statuses")
     accepted = validated.join(
         decided.where(F.col("status") == ACCEPTED).select("request_id"), "request_id", "left_semi"
     ).drop("status")
     receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, id_base)
     issue_input = (
         accepted.where(F.col("kind") == ISSUE_KIND)
-        .drop("position_label")
         .join(position_labels(positions), "position_id", "left")
         .withColumn("reason", F.col("post_reason"))
     )
     issue_rows = merge_issues(ledger, issue_input, order, id_base)
-    ledger_changes = receipt_rows.select(
-        "movement_id",
-        "moved_at",
-        "material_no",
-        "quantity",
-        F.lit(1).alias("direction"),
-        "employee_id",
-        "position_label",
-        "reason",
-    ).unionByName(
-        issue_rows.select(
-            "movement_id",
-            "moved_at",
-            "material_no",
-            "quantity",
-            F.lit(0).alias("direction"),
-            "employee_id",
-            "position_label",
-            "reason",
-        )
+    columns = ["movement_id", "moved_at", "material_no", "quantity", "direction", "employee_id", "position_label", "reason"]
+    ledger_changes = receipt_rows.withColumn("direction", F.lit(1)).select(*columns).unionByName(
+        issue_rows.withColumn("direction", F.lit(0)).select(*columns)
     )
     return {
         "statuses": decided,

@@ -170,20 +170,35 @@ def issue_report(
     year: int | None = None,
     month: int | None = None,
     keyword: str | None = None,
+    fan_out: bool = False,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Issues of known parts with bin, employee, compatible machines and position.
 
     Compatible machine names are reduced to one text per machine type before
-    they meet the ledger, so every issue stays one row.
+    they meet the ledger, so every issue stays one row.  ``fan_out=True``
+    instead repeats each issue once per compatible machine and position (and
+    needs ``positions``), as a per-machine listing does.
     """
     moves = ledger.where(F.col("direction") == ISSUE)
     if year is not None and month is not None:
         moves = moves.where(in_month("moved_at", year, month))
     elif year is not None or month is not None:
         raise ValueError("year and month must be given together")
-    part_info = parts.select("material_no", "description", "bin", "machine_type_id").join(
-        machine_names_by_type(machine_groups, machines), "machine_type_id", "left"
-    )
+    if fan_out:
+        if positions is None:
+            raise ValueError("fan_out needs the positions table")
+        in_group = machines.join(machine_groups.select(F.col("id").alias("group_mc_id")), "group_mc_id", "left_semi")
+        fitted = in_group.join(
+            positions.select(F.col("mc_id").alias("id")), "id", "left"
+        ).select(F.col("group_mc_id").alias("machine_type_id"), strip_ws("name").alias("machine_names"))
+        part_info = parts.select("material_no", "description", "bin", "machine_type_id").join(
+            fitted, "machine_type_id", "left"
+        )
+    else:
+        part_info = parts.select("material_no", "description", "bin", "machine_type_id").join(
+            machine_names_by_type(machine_groups, machines), "machine_type_id", "left"
+        )
     known = moves.join(part_info, "material_no", "inner")
     named = known.join(_employee_names(employees), "employee_id", "left")
     report = named.select(
