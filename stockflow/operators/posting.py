@@ -52,8 +52,10 @@ FOLD_SCHEMA = "request_id long, material_no string, status string, stock_after l
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; redelivered copies are identical, so any copy will do."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request: redelivered copies are identical in every column,
+    so dropping equal rows keeps exactly one copy.  This is a hash aggregation
+    with map-side combining, cheaper than picking a first row per id."""
+    return requests.distinct()
 
 
 def validate_requests(requests: DataFrame, machines: DataFrame, positions: DataFrame) -> DataFrame:
@@ -81,8 +83,9 @@ def validate_requests(requests: DataFrame, machines: DataFrame, positions: DataF
     return resolved.withColumns({"position_id": position_id, "status": status, "post_reason": reason})
 
 
-def make_fold():
-    """The per-partition fold for ``mapInPandas``.
+def make_fold(carry: tuple[str, ...] = ()):
+    """The per-partition fold for ``mapInPandas``; ``carry`` names input
+    columns passed through unchanged.
 
     It is built inside a function so that it travels to the Python workers by
     value and needs nothing from this package there.
@@ -134,7 +137,7 @@ def make_fold():
                     status = None
                 statuses.append(status)
                 after.append(balance if exists else None)
-            yield pd.DataFrame(
+            out = pd.DataFrame(
                 {
                     "request_id": pd.Series(ids, dtype="int64"),
                     "material_no": pd.Series(mats, dtype="object"),
@@ -142,6 +145,9 @@ def make_fold():
                     "stock_after": pd.Series(after, dtype="Int64"),
                 }
             )
+            for name in carry:
+                out[name] = pdf[name].values
+            yield out
 
     return fold
 
@@ -151,13 +157,22 @@ def stock_guard(
     parts: DataFrame,
     order: list[str],
     pre_status: Column | None = None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Decide every request against the live balance of its part, in ``order``.
 
     ``pre_status`` marks requests already rejected (they change nothing but
     still report the balance).  Returns request_id, material_no, status and
-    stock_after.
+    stock_after, followed by the ``carry`` columns passed through.
+
+    The join to the opening balances comes first and the explicit hash
+    repartition by part after it, so every part's requests meet in one
+    partition whatever plan (broadcast or a skew-split sort-merge join)
+    Spark picks for the join.
     """
+    carry = list(carry or [])
+    base = ["request_id", "material_no", "kind", "quantity", "is_foc"]
+    extra = [c for c in carry if c not in base]
     opening = parts.select(
         "material_no", F.col("stock").alias("_opening"), F.lit(True).alias("_known")
     )
@@ -169,15 +184,17 @@ def stock_guard(
         "is_foc",
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         (pre_status if pre_status is not None else F.lit(None).cast("string")).alias("pre_status"),
+        *extra,
     ).join(opening, "material_no", "left")
     spark = requests.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = keyed.repartition(partitions, "material_no").sortWithinPartitions(
         "material_no", *[f"_o{i}" for i in range(len(order))], "request_id"
     )
-    return ordered.select(
-        "request_id", "material_no", "kind", "quantity", "is_foc", "pre_status", "_known", "_opening"
-    ).mapInPandas(make_fold(), FOLD_SCHEMA)
+    inputs = base + ["pre_status", "_known", "_opening"] + extra
+    types = dict((f.name, f.dataType.simpleString()) for f in keyed.schema.fields)
+    schema = FOLD_SCHEMA + "".join(f", {c} {types[c]}" for c in carry)
+    return ordered.select(*inputs).mapInPandas(make_fold(tuple(carry)), schema)
 
 
 def admit_requests(requests: DataFrame, parts: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -195,6 +212,31 @@ def _accepted_receipt(df: DataFrame) -> Column:
     )
 
 
+def _time_span(df: DataFrame, column: str):
+    """(first, last) value of ``column`` over ``df``: one small aggregate over the
+    accepted requests, used to bound the ledger scan."""
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def _ledger_window(ledger: DataFrame, lo, hi, unit: str) -> DataFrame:
+    """Ledger rows from the start of ``lo``'s month (or day) up to the end of
+    ``hi``'s: a range on the raw timestamp that Parquet statistics can skip by."""
+    import datetime as dt
+
+    from stockflow.functions.calendar import add_months, ts
+
+    if lo is None:
+        return ledger.where(F.lit(False))
+    if unit == "month":
+        start = dt.datetime(lo.year, lo.month, 1)
+        end = add_months(dt.datetime(hi.year, hi.month, 1), 1)
+    else:
+        start = dt.datetime(lo.year, lo.month, lo.day)
+        end = dt.datetime(hi.year, hi.month, hi.day) + dt.timedelta(days=1)
+    return ledger.where((F.col("moved_at") >= ts(start)) & (F.col("moved_at") < ts(end)))
+
+
 def merge_receipts(
     ledger: DataFrame, accepted: DataFrame, order: list[str] | None = None, id_base: int | None = None
 ) -> DataFrame:
@@ -204,7 +246,8 @@ def merge_receipts(
     adds its quantity to it and moves its time to the latest receipt, keeping
     the row's employee and reason; otherwise it becomes a new row with the
     first receipt's employee and reason 'Nhập kho'.  The matched rows are found
-    with one aggregation over the receipts of the touched (part, month) keys.
+    with one aggregation over the receipts of the touched (part, month) keys,
+    reading only the months the receipts fall in.
     """
     order = order or ["requested_at"]
     first = F.struct(*[F.col(c) for c in order], F.col("request_id"))
@@ -215,7 +258,8 @@ def merge_receipts(
         F.min_by("request_id", first).alias("first_request_id"),
     )
     touched = groups.select("material_no", "month")
-    receipts_in = ledger.where(F.col("direction") == 1)
+    lo, hi = _time_span(accepted, "requested_at")
+    receipts_in = _ledger_window(ledger, lo, hi, "month").where(F.col("direction") == 1)
     if "month" not in ledger.columns:
         receipts_in = receipts_in.withColumn("month", month_key("moved_at"))
     existing = (
@@ -256,6 +300,7 @@ def merge_issues(
     five fields stands alone.  A group that finds an issue row with the same
     five fields on that day (the lowest id) adds to it and keeps its time;
     otherwise it becomes a new row stamped with its first request's time.
+    Only the ledger days the issues fall in are read.
     """
     order = order or ["requested_at"]
     first = F.struct(*[F.col(c) for c in order], F.col("request_id"))
@@ -271,7 +316,10 @@ def merge_issues(
         F.min_by("requested_at", first).alias("_first_at"),
     )
     touched = groups.where(F.col("_solo").isNull()).select(*fields, "day", month_key("day").alias("month"))
-    issues_in = ledger.where(F.col("direction") == 0).withColumn("day", F.to_date("moved_at"))
+    lo, hi = _time_span(accepted, "requested_at")
+    issues_in = _ledger_window(ledger, lo, hi, "day").where(F.col("direction") == 0).withColumn(
+        "day", F.to_date("moved_at")
+    )
     if "month" not in ledger.columns:
         issues_in = issues_in.withColumn("month", month_key("moved_at"))
     existing = (
@@ -422,13 +470,12 @@ def post_requests(
     keep = keep or _checkpoint
     if id_base is None:
         id_base = next_id_base(ledger)
-    checked = validate_requests(distinct_requests(requests), machines, positions)
-    validated = keep(checked, "validated")
+    validated = validate_requests(distinct_requests(requests), machines, positions)
     pre = F.when(F.col("status") != VALID, F.col("status"))
-    decided = keep(stock_guard(validated, parts, order, pre), "statuses")
-    accepted = validated.join(
-        decided.where(F.col("status") == ACCEPTED).select("request_id"), "request_id", "left_semi"
-    ).drop("status")
+    carry = ["kind", "quantity", "is_foc", "price", "employee_id", "position_id", "post_reason", "requested_at"]
+    carry += [c for c in order if c not in carry]
+    decided = keep(stock_guard(validated, parts, order, pre, carry), "decisions")
+    accepted = decided.where(F.col("status") == ACCEPTED)
     receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, id_base)
     issue_input = (
         accepted.where(F.col("kind") == ISSUE_KIND)
@@ -441,7 +488,7 @@ def post_requests(
         issue_rows.withColumn("direction", F.lit(0)).select(*columns)
     )
     return {
-        "statuses": decided,
+        "statuses": decided.select("request_id", "material_no", "status", "stock_after"),
         "ledger_changes": ledger_changes,
         "part_changes": part_changes(parts, accepted, order),
         "id_base": id_base,
