@@ -32,9 +32,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)
 
 
-def export_with_copy(df: DataFrame, out: str) -> DataFrame:
+def export_with_copy(df: DataFrame, out: str, layout=None) -> DataFrame:
     """Write the rows once as Parquet, export them as CSV with a header row
-    from that copy, and return the Parquet copy."""
+    from that copy (through ``layout`` when given, e.g. display headers), and
+    return the Parquet copy."""
     table = materialize(df, f"{out}/rows")
-    export_report(table, f"{out}/report_csv")
+    export_report(layout(table) if layout else table, f"{out}/report_csv")
     return table

@@ -78,7 +78,9 @@ def receipt_report_export_job(spark: SparkSession, root: str) -> DataFrame:
     """One month's receipts, newest first, written and exported as CSV."""
     t = Tables(spark, root)
     report = R.receipt_report(t.ledger, t.spare_parts, t.employees, *REPORT_MONTH, keyword=REPORT_KEYWORD)
-    table = export_with_copy(report, run_dir(spark, "receipt_report_export"))
+    table = export_with_copy(
+        report, run_dir(spark, "receipt_report_export"), lambda df: R.report_layout(df, "receipt")
+    )
     return table.orderBy(F.col("moved_at").desc(), F.col("movement_id").asc())
 
 
@@ -89,4 +91,4 @@ def issue_report_export_job(spark: SparkSession, root: str) -> DataFrame:
     report = R.issue_report(
         t.ledger, t.spare_parts, t.employees, t.machine_groups, t.machines, year, month, REPORT_KEYWORD
     )
-    return export_with_copy(report, run_dir(spark, "issue_report_export"))
+    return export_with_copy(report, run_dir(spark, "issue_report_export"), lambda df: R.report_layout(df, "issue"))
