@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators.posting import apply_changes
+from stockflow.plans.commit import read_commit, write_commit
 from stockflow.session import new_run_dir
 from stockflow.sources.sinks import export_report, write_table
 from stockflow.sources.tables import read_ledger, read_table
@@ -39,3 +41,26 @@ def export_with_copy(df: DataFrame, out: str, layout=None) -> DataFrame:
     table = materialize(df, f"{out}/rows")
     export_report(layout(table) if layout else table, f"{out}/report_csv")
     return table
+
+
+def write_changes(df: DataFrame, out: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write the new versions of changed or added rows of ``table`` under ``out``.
+
+    Tables are stored as a base plus upsert change sets: a run writes only the
+    rows it changes, never a rewrite of the whole table, and
+    :func:`current_table` applies the change set by key.
+    """
+    return materialize(df, f"{out}/{table}_changes", partition_by=partition_by)
+
+
+def publish(spark: SparkSession, out: str, tables: list[str]) -> None:
+    """Commit the change sets written under ``out`` together."""
+    write_commit(spark, out, {"tables": sorted(tables), "attempt": out})
+
+
+def current_table(spark: SparkSession, base: DataFrame, out: str, table: str, key: str) -> DataFrame:
+    """``base`` with the committed change set of ``table`` in ``out`` applied."""
+    if read_commit(spark, out) is None:
+        return base
+    changes = spark.read.parquet(f"{out}/{table}_changes")
+    return apply_changes(base, changes.select(*base.columns), key)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import master_data as MD
-from stockflow.operators.posting import apply_changes, next_id_base
-from stockflow.plans.common import Tables, materialize, run_dir
+from stockflow.operators.posting import next_id_base
+from stockflow.plans.common import Tables, materialize, publish, run_dir, write_changes
 from stockflow.sources.tables import ledger_view, stored_ledger
 
 
@@ -84,13 +84,13 @@ def register_parts(
     spark: SparkSession, parts: DataFrame, stock_moves: DataFrame, machine_types: DataFrame,
     requests: DataFrame, out: str,
 ) -> DataFrame:
-    """Decide new-part forms; write the part table with accepted parts and the
-    ledger with their opening receipts."""
+    """Decide new-part forms; write the accepted parts and their opening
+    receipts as change sets of the part table and the ledger, committed together."""
     decisions = materialize(MD.register_parts(requests, parts, machine_types), f"{out}/decisions")
-    materialize(parts.unionByName(MD.registered_parts(decisions)), f"{out}/spare_parts")
-    ledger = ledger_view(stock_moves)
-    receipts = MD.opening_receipts(decisions, next_id_base(ledger))
-    materialize(stored_ledger(ledger.unionByName(receipts)), f"{out}/stock_moves")
+    write_changes(MD.registered_parts(decisions), out, "spare_parts")
+    receipts = MD.opening_receipts(decisions, next_id_base(ledger_view(stock_moves)))
+    write_changes(stored_ledger(receipts), out, "stock_moves")
+    publish(spark, out, ["spare_parts", "stock_moves"])
     return decisions
 
 
@@ -103,9 +103,10 @@ def register_parts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edit_parts(spark: SparkSession, parts: DataFrame, requests: DataFrame, out: str) -> DataFrame:
-    """Apply part edits; write the part table with edited rows replaced."""
+    """Apply part edits; write the edited rows as the part table's change set."""
     edits = materialize(MD.edit_parts(requests, parts), f"{out}/edits")
-    materialize(apply_changes(parts, MD.edited_part_rows(parts, edits), "material_no"), f"{out}/spare_parts")
+    write_changes(MD.edited_part_rows(parts, edits), out, "spare_parts")
+    publish(spark, out, ["spare_parts"])
     return edits
 
 
@@ -118,15 +119,14 @@ def add_machines(
     spark: SparkSession, machines: DataFrame, positions: DataFrame, groups: DataFrame,
     requests: DataFrame, out: str,
 ) -> DataFrame:
-    """Decide new-machine forms; write one machine and one position per accepted form."""
+    """Decide new-machine forms; write one machine and one position per accepted
+    form as change sets of both tables, committed together."""
     decisions = materialize(MD.add_machines(requests, groups), f"{out}/decisions")
     machine_base = MD.id_base_above(machines, "id")
     position_base = MD.id_base_above(positions, "id")
-    materialize(machines.unionByName(MD.new_machine_rows(decisions, machine_base)), f"{out}/machines")
-    materialize(
-        positions.unionByName(MD.new_position_rows(decisions, machine_base, position_base)),
-        f"{out}/machine_positions",
-    )
+    write_changes(MD.new_machine_rows(decisions, machine_base), out, "machines")
+    write_changes(MD.new_position_rows(decisions, machine_base, position_base), out, "machine_positions")
+    publish(spark, out, ["machine_positions", "machines"])
     return decisions
 
 

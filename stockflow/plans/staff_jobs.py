@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import master_data as MD
 from stockflow.operators import staff as S
-from stockflow.operators.posting import apply_changes
-from stockflow.plans.common import Tables, materialize, run_dir
+from stockflow.plans.common import Tables, materialize, publish, run_dir, write_changes
 
 STAFF_FILTER = {"keyword": " thị|văn ", "status": "working"}
 AS_OF_DATE = dt.date(2026, 1, 1)
@@ -92,10 +91,11 @@ def hiring_year_bounds_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_employees(spark: SparkSession, employees: DataFrame, requests: DataFrame, out: str) -> DataFrame:
-    """Decide the add requests and write the staff table with accepted rows added."""
+    """Decide the add requests and write the accepted staff rows as the staff
+    table's change set."""
     decisions = materialize(MD.add_employees(requests, employees), f"{out}/decisions")
-    staff = employees.unionByName(MD.added_staff_rows(decisions))
-    materialize(staff, f"{out}/employees")
+    write_changes(MD.added_staff_rows(decisions), out, "employees")
+    publish(spark, out, ["employees"])
     return decisions
 
 
@@ -106,10 +106,10 @@ def add_employees_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_employees(spark: SparkSession, employees: DataFrame, requests: DataFrame, out: str) -> DataFrame:
-    """Apply the staff edits and write the staff table with edited rows replaced."""
+    """Apply the staff edits and write the edited rows as the staff table's change set."""
     updates = materialize(MD.update_employees(requests, employees), f"{out}/updates")
-    staff = apply_changes(employees, MD.updated_staff_rows(employees, updates), "employee_id")
-    materialize(staff, f"{out}/employees")
+    write_changes(MD.updated_staff_rows(employees, updates), out, "employees")
+    publish(spark, out, ["employees"])
     return updates
 
 
