@@ -55,11 +55,12 @@ def ingest_employees(spark: SparkSession, source_root: str, target: str) -> Data
 def ingest_stock_moves(spark: SparkSession, source_root: str, target: str) -> DataFrame:
     """Read ``stock_moves`` and write the ledger partitioned by calendar month.
 
-    Rows are clustered by month before the write so each task writes few
-    month folders; later month filters prune whole folders.
+    A rebalance on the month clusters rows so each task writes few month
+    folders, while adaptive execution splits a month that is too large for
+    one task and merges small ones; later month filters prune whole folders.
     """
     ledger = typed_ledger(read_table(spark, source_root, "stock_moves"))
-    write_table(ledger.repartition("month"), target, partition_by=["month"])
+    write_table(ledger.hint("rebalance", "month"), target, partition_by=["month"])
     return spark.read.parquet(target)
 
 
