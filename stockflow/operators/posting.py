@@ -299,7 +299,8 @@ def merge_issues(
     quantity, requested_at and request_id.  A group with a NULL in any of the
     five fields stands alone.  A group that finds an issue row with the same
     five fields on that day (the lowest id) adds to it and keeps its time;
-    otherwise it becomes a new row stamped with its first request's time.
+    otherwise it becomes a new row stamped with the time of its first request
+    in processing order, whose id (plus ``id_base``) the new row takes.
     Only the ledger days the issues fall in are read.
     """
     order = order or ["requested_at"]
@@ -312,6 +313,7 @@ def merge_issues(
     keyed = keyed.withColumn("_solo", F.when(complete, F.lit(None).cast("bigint")).otherwise(F.col("request_id")))
     groups = keyed.groupBy(*fields, "day", "_solo").agg(
         F.min("request_id").alias("first_request_id"),
+        F.min_by("request_id", first).alias("_creator"),
         F.sum("quantity").alias("_added"),
         F.min_by("requested_at", first).alias("_first_at"),
     )
@@ -338,12 +340,13 @@ def merge_issues(
         "matched_id",
         (F.coalesce(F.col("_m.quantity"), F.lit(0)) + F.col("_added")).cast("bigint").alias("quantity"),
         F.coalesce(F.col("_m.moved_at"), F.col("_first_at")).alias("moved_at"),
+        "_creator",
     )
     if id_base is not None:
         out = out.withColumn(
-            "movement_id", F.coalesce(F.col("matched_id"), F.lit(id_base) + F.col("first_request_id"))
+            "movement_id", F.coalesce(F.col("matched_id"), F.lit(id_base) + F.col("_creator"))
         )
-    return out
+    return out.drop("_creator")
 
 
 def apply_receipts(parts: DataFrame, accepted: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ WITH g AS (
   FROM employees WHERE gender IS NOT NULL
 )
 SELECT gender, CAST(count(*) AS BIGINT) AS headcount,
-       CAST(100.0 * count(*) / (SELECT count(*) FROM g) AS DOUBLE) AS share
+       CAST(100.0 AS DOUBLE) * count(*) / (SELECT count(*) FROM g) AS share
 FROM g GROUP BY 1
 """
 
