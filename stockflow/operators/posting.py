@@ -203,15 +203,6 @@ def admit_requests(requests: DataFrame, parts: DataFrame, order: list[str] | Non
     return stock_guard(considered, parts, order or ["requested_at"])
 
 
-def _accepted_receipt(df: DataFrame) -> Column:
-    return (
-        (F.col("kind") == RECEIPT_KIND)
-        & (F.col("quantity") >= 1)
-        & F.col("price").isNotNull()
-        & (F.col("price") >= 0)
-    )
-
-
 def _time_span(df: DataFrame, column: str):
     """(first, last) value of ``column`` over ``df``: one small aggregate over the
     accepted requests, used to bound the ledger scan."""
