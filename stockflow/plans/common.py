@@ -25,9 +25,14 @@ class Tables:
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table."""
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    The table is read back with the frame's own schema, so an empty result
+    (a partitioned write of no rows leaves no files) reads as empty too.
+    """
+    schema = df.schema
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -62,5 +67,5 @@ def current_table(spark: SparkSession, base: DataFrame, out: str, table: str, ke
     """``base`` with the committed change set of ``table`` in ``out`` applied."""
     if read_commit(spark, out) is None:
         return base
-    changes = spark.read.parquet(f"{out}/{table}_changes")
+    changes = spark.read.schema(base.schema).parquet(f"{out}/{table}_changes")
     return apply_changes(base, changes.select(*base.columns), key)

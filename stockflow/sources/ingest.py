@@ -42,14 +42,16 @@ def typed_requests(stock_requests: DataFrame) -> DataFrame:
 
 def ingest_spare_parts(spark: SparkSession, source_root: str, target: str) -> DataFrame:
     """Read ``spare_parts`` with its declared schema and write the typed part table."""
-    write_table(typed_spare_parts(read_table(spark, source_root, "spare_parts")), target)
-    return spark.read.parquet(target)
+    typed = typed_spare_parts(read_table(spark, source_root, "spare_parts"))
+    write_table(typed, target)
+    return spark.read.schema(typed.schema).parquet(target)
 
 
 def ingest_employees(spark: SparkSession, source_root: str, target: str) -> DataFrame:
     """Read ``employees`` with its declared schema and write the typed staff table."""
-    write_table(typed_employees(read_table(spark, source_root, "employees")), target)
-    return spark.read.parquet(target)
+    typed = typed_employees(read_table(spark, source_root, "employees"))
+    write_table(typed, target)
+    return spark.read.schema(typed.schema).parquet(target)
 
 
 def ingest_stock_moves(spark: SparkSession, source_root: str, target: str) -> DataFrame:
@@ -61,10 +63,11 @@ def ingest_stock_moves(spark: SparkSession, source_root: str, target: str) -> Da
     """
     ledger = typed_ledger(read_table(spark, source_root, "stock_moves"))
     write_table(ledger.hint("rebalance", "month"), target, partition_by=["month"])
-    return spark.read.parquet(target)
+    return spark.read.schema(ledger.schema).parquet(target).select(*ledger.columns)
 
 
 def ingest_stock_requests(spark: SparkSession, source_root: str, target: str) -> DataFrame:
     """Read ``stock_requests``, drop redelivered copies and write one row per request."""
-    write_table(typed_requests(read_table(spark, source_root, "stock_requests")), target)
-    return spark.read.parquet(target)
+    typed = typed_requests(read_table(spark, source_root, "stock_requests"))
+    write_table(typed, target)
+    return spark.read.schema(typed.schema).parquet(target)

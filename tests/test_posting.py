@@ -191,3 +191,23 @@ def test_rerun_applies_nothing_twice(spark, scratch):
     tables = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)
     assert {r["material_no"]: r["stock"] for r in tables["spare_parts"].collect()}["A"] == 6
     assert tables["ledger"].count() == 7
+
+
+def test_empty_and_all_invalid_batches_change_nothing(spark, scratch):
+    f = frames(spark)
+    empty = requests_frame(spark, GOLDEN_REQUESTS).limit(0)
+    result = post(spark, f, empty)
+    assert result["statuses"].count() == 0
+    assert result["ledger_changes"].count() == 0 and result["part_changes"].count() == 0
+    at = t("2025-03-01 08:00")
+    bad = requests_frame(spark, [request(1, at, "issue", "A", 0), request(2, at, "receipt", "A", 2, price=None)])
+    out = f"{scratch}/bad"
+    statuses = posting_jobs.post_stock_requests(
+        spark, f["spare_parts"], f["ledger"], f["machines"], f["machine_positions"], bad, out
+    )
+    assert sorted((r["request_id"], r["status"], r["stock_after"]) for r in statuses.collect()) == [
+        (1, "invalid_quantity", 5),
+        (2, "invalid_price", 5),
+    ]
+    tables = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)
+    assert sorted(tuple(r) for r in tables["ledger"].collect()) == sorted(tuple(r) for r in f["ledger"].collect())
