@@ -17,7 +17,9 @@ not a running sum.  Requests are hash-partitioned by part and sorted by
 partition's Arrow batches through a small loop that carries one balance per
 part across batch boundaries.  Memory stays bounded by the batch size however
 many requests a single part has; only the rows of one part are ordered
-sequentially, which the rule itself requires.
+sequentially, which the rule itself requires.  Inside a batch, each part's run
+is decided with a cumulative sum up to its first shortfall, so only the
+requests after a shortfall are stepped through one by one.
 """
 
 from __future__ import annotations
@@ -87,6 +89,12 @@ def make_fold(carry: tuple[str, ...] = ()):
     """The per-partition fold for ``mapInPandas``; ``carry`` names input
     columns passed through unchanged.
 
+    Each batch is cut into runs of one part.  A run whose part has a known
+    balance is first decided with a cumulative sum as if every request passed;
+    everything before its first shortfall is then exact, and only the rest of
+    the run goes through the row-by-row loop.  Runs without a shortfall never
+    touch Python per row.
+
     It is built inside a function so that it travels to the Python workers by
     value and needs nothing from this package there.
     """
@@ -94,55 +102,78 @@ def make_fold(carry: tuple[str, ...] = ()):
     accepted, unknown_part, insufficient = ACCEPTED, UNKNOWN_PART, INSUFFICIENT_STOCK
 
     def fold(batches):
+        import numpy as np
         import pandas as pd
 
         part = object()
         balance = None
         exists = False
         for pdf in batches:
-            ids = pdf["request_id"].tolist()
+            n = len(pdf)
             mats = pdf["material_no"].tolist()
-            kinds = pdf["kind"].tolist()
-            qty = pdf["quantity"].tolist()
-            foc = pdf["is_foc"].tolist()
-            pre = pdf["pre_status"].tolist()
+            kinds = pdf["kind"].to_numpy(dtype=object)
+            qty = pd.to_numeric(pdf["quantity"], errors="coerce").fillna(0).to_numpy(dtype=np.int64)
+            foc = pdf["is_foc"].fillna(False).to_numpy(dtype=bool)
+            pre = pdf["pre_status"].to_numpy(dtype=object)
+            valid = pd.isna(pdf["pre_status"]).to_numpy()
             known = pdf["_known"].tolist()
             opening = pdf["_opening"].tolist()
-            statuses = []
-            after = []
-            for i in range(len(ids)):
+            statuses = np.empty(n, dtype=object)
+            after = np.empty(n, dtype=object)
+            i = 0
+            while i < n:
+                j = i
+                while j < n and mats[j] == mats[i]:
+                    j += 1
                 if mats[i] != part:
                     part = mats[i]
                     exists = known[i] is not None and known[i] == known[i] and bool(known[i])
                     o = opening[i]
                     balance = None if o is None or o != o else int(o)
-                if pre[i] is not None and pre[i] == pre[i]:
-                    status = pre[i]
-                elif kinds[i] == receipt_kind:
-                    balance = (balance or 0) + int(qty[i])
-                    exists = True
-                    status = accepted
-                elif kinds[i] == issue_kind:
-                    q = int(qty[i])
-                    free = bool(foc[i])
-                    if not exists or balance is None:
-                        status = unknown_part
-                    elif not free and q > balance:
-                        status = insufficient
+                k = i
+                if exists and balance is not None:
+                    is_receipt = valid[i:j] & (kinds[i:j] == receipt_kind)
+                    is_issue = valid[i:j] & (kinds[i:j] == issue_kind)
+                    charged = is_issue & ~foc[i:j]
+                    if (is_receipt | is_issue).sum() == valid[i:j].sum():
+                        delta = np.where(is_receipt, qty[i:j], np.where(charged, -qty[i:j], 0))
+                        running = balance + np.cumsum(delta)
+                        short = charged & (qty[i:j] > running - delta)
+                        stop = int(np.argmax(short)) if short.any() else j - i
+                        if stop > 0:
+                            statuses[i : i + stop] = np.where(valid[i : i + stop], accepted, pre[i : i + stop])
+                            after[i : i + stop] = running[:stop].astype(object)
+                            balance = int(running[stop - 1])
+                        k = i + stop
+                for r in range(k, j):
+                    if valid[r]:
+                        if kinds[r] == receipt_kind:
+                            balance = (balance or 0) + int(qty[r])
+                            exists = True
+                            status = accepted
+                        elif kinds[r] == issue_kind:
+                            q = int(qty[r])
+                            if not exists or balance is None:
+                                status = unknown_part
+                            elif not foc[r] and q > balance:
+                                status = insufficient
+                            else:
+                                status = accepted
+                                if not foc[r]:
+                                    balance -= q
+                        else:
+                            status = None
                     else:
-                        status = accepted
-                        if not free:
-                            balance -= q
-                else:
-                    status = None
-                statuses.append(status)
-                after.append(balance if exists else None)
+                        status = pre[r]
+                    statuses[r] = status
+                    after[r] = balance if exists else None
+                i = j
             out = pd.DataFrame(
                 {
-                    "request_id": pd.Series(ids, dtype="int64"),
+                    "request_id": pdf["request_id"].astype("int64").values,
                     "material_no": pd.Series(mats, dtype="object"),
                     "status": pd.Series(statuses, dtype="object"),
-                    "stock_after": pd.Series(after, dtype="Int64"),
+                    "stock_after": pd.Series(list(after), dtype="Int64"),
                 }
             )
             for name in carry:
