@@ -25,3 +25,16 @@ def test_issue_report_fan_out(spark):
     assert one.count() == 2
     assert fanned.count() == 2
     assert {r["machine_names"] for r in one.collect()} == {"M1"}
+
+
+def test_picker_labels(spark):
+    from stockflow.operators.searches import picker_labels
+
+    f = frames(spark)
+    got = {(r["picker"], r["key"]): r["label"] for r in picker_labels(f["spare_parts"], f["employees"]).collect()}
+    assert got[("issue_part", "A")] == "A - Bearing 6204 (Tồn: 5)"
+    assert got[("issue_part", "D")] == "D - Motor brush (Tồn: )"
+    assert got[("receipt_part", "B")] == "P-B - B - V-belt A42"
+    assert got[("receipt_part", "D")] == " - D - Motor brush"
+    assert got[("employee", "E2")] == "E2 - Minh"
+    assert len(got) == 10
