@@ -51,6 +51,8 @@ FOC_REASON = "FOC"
 RECEIPT_REASON = "Nhập kho"
 
 FOLD_SCHEMA = "request_id long, material_no string, status string, stock_after long"
+# Kind of the leading row that carries a part's opening balance into the fold.
+OPENING_KIND = "_opening"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def make_fold(carry: tuple[str, ...] = ()):
     It is built inside a function so that it travels to the Python workers by
     value and needs nothing from this package there.
     """
-    receipt_kind, issue_kind = RECEIPT_KIND, ISSUE_KIND
+    receipt_kind, issue_kind, opening_kind = RECEIPT_KIND, ISSUE_KIND, OPENING_KIND
     accepted, unknown_part, insufficient = ACCEPTED, UNKNOWN_PART, INSUFFICIENT_STOCK
 
     def fold(batches):
@@ -116,20 +118,25 @@ def make_fold(carry: tuple[str, ...] = ()):
             foc = pdf["is_foc"].fillna(False).to_numpy(dtype=bool)
             pre = pdf["pre_status"].to_numpy(dtype=object)
             valid = pd.isna(pdf["pre_status"]).to_numpy()
-            known = pdf["_known"].tolist()
             opening = pdf["_opening"].tolist()
+            is_request = kinds != opening_kind
             statuses = np.empty(n, dtype=object)
             after = np.empty(n, dtype=object)
             i = 0
             while i < n:
-                j = i
-                while j < n and mats[j] == mats[i]:
-                    j += 1
                 if mats[i] != part:
                     part = mats[i]
-                    exists = known[i] is not None and known[i] == known[i] and bool(known[i])
+                    exists = False
+                    balance = None
+                if not is_request[i]:
+                    exists = True
                     o = opening[i]
                     balance = None if o is None or o != o else int(o)
+                    i += 1
+                    continue
+                j = i
+                while j < n and mats[j] == mats[i]:
+                    j += 1
                 k = i
                 if exists and balance is not None:
                     is_receipt = valid[i:j] & (kinds[i:j] == receipt_kind)
@@ -168,16 +175,17 @@ def make_fold(carry: tuple[str, ...] = ()):
                     statuses[r] = status
                     after[r] = balance if exists else None
                 i = j
+            keep = is_request
             out = pd.DataFrame(
                 {
-                    "request_id": pdf["request_id"].astype("int64").values,
-                    "material_no": pd.Series(mats, dtype="object"),
-                    "status": pd.Series(statuses, dtype="object"),
-                    "stock_after": pd.Series(list(after), dtype="Int64"),
+                    "request_id": pdf["request_id"].to_numpy()[keep].astype("int64"),
+                    "material_no": pd.Series(mats, dtype="object")[keep].values,
+                    "status": pd.Series(statuses[keep], dtype="object"),
+                    "stock_after": pd.Series(list(after[keep]), dtype="Int64"),
                 }
             )
             for name in carry:
-                out[name] = pdf[name].values
+                out[name] = pdf[name].to_numpy()[keep]
             yield out
 
     return fold
@@ -196,33 +204,37 @@ def stock_guard(
     still report the balance).  Returns request_id, material_no, status and
     stock_after, followed by the ``carry`` columns passed through.
 
-    The join to the opening balances comes first and the explicit hash
-    repartition by part after it, so every part's requests meet in one
-    partition whatever plan (broadcast or a skew-split sort-merge join)
-    Spark picks for the join.
+    The opening balance of every part that has requests travels as one
+    leading row of that part in the same hash repartition as the requests, so
+    the requests are shuffled once and every part's rows meet, in order, in
+    one partition.
     """
     carry = list(carry or [])
     base = ["request_id", "material_no", "kind", "quantity", "is_foc"]
     extra = [c for c in carry if c not in base]
-    opening = parts.select(
-        "material_no", F.col("stock").alias("_opening"), F.lit(True).alias("_known")
-    )
     keyed = requests.select(
-        "request_id",
-        "material_no",
-        "kind",
-        "quantity",
-        "is_foc",
+        *base,
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         (pre_status if pre_status is not None else F.lit(None).cast("string")).alias("pre_status"),
         *extra,
-    ).join(opening, "material_no", "left")
+        F.lit(None).cast("bigint").alias("_opening"),
+        F.lit(1).alias("_row"),
+    )
+    touched = parts.join(requests.select("material_no").distinct(), "material_no", "left_semi")
+    openings = touched.select(
+        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in ("request_id",)],
+        "material_no",
+        F.lit(OPENING_KIND).alias("kind"),
+        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in keyed.columns[3:] if c not in ("_opening", "_row")],
+        F.col("stock").cast("bigint").alias("_opening"),
+        F.lit(0).alias("_row"),
+    )
     spark = requests.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.repartition(partitions, "material_no").sortWithinPartitions(
-        "material_no", *[f"_o{i}" for i in range(len(order))], "request_id"
+    ordered = keyed.unionByName(openings).repartition(partitions, "material_no").sortWithinPartitions(
+        "material_no", "_row", *[f"_o{i}" for i in range(len(order))], "request_id"
     )
-    inputs = base + ["pre_status", "_known", "_opening"] + extra
+    inputs = base + ["pre_status", "_opening"] + extra
     types = dict((f.name, f.dataType.simpleString()) for f in keyed.schema.fields)
     schema = FOLD_SCHEMA + "".join(f", {c} {types[c]}" for c in carry)
     return ordered.select(*inputs).mapInPandas(make_fold(tuple(carry)), schema)
