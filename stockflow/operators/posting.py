@@ -248,7 +248,8 @@ def admit_requests(requests: DataFrame, parts: DataFrame, order: list[str] | Non
 
 def _time_span(df: DataFrame, column: str):
     """(first, last) value of ``column`` over ``df``: one small aggregate over the
-    accepted requests, used to bound the ledger scan."""
+    accepted requests, used to bound the ledger scan.  The bound only narrows
+    what is read; matching is still by key, so a wider span changes nothing."""
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     return (row["lo"], row["hi"]) if row is not None else (None, None)
 
@@ -272,7 +273,11 @@ def _ledger_window(ledger: DataFrame, lo, hi, unit: str) -> DataFrame:
 
 
 def merge_receipts(
-    ledger: DataFrame, accepted: DataFrame, order: list[str] | None = None, id_base: int | None = None
+    ledger: DataFrame,
+    accepted: DataFrame,
+    order: list[str] | None = None,
+    id_base: int | None = None,
+    span: tuple | None = None,
 ) -> DataFrame:
     """Fold accepted receipts into one ledger row per (part, calendar month).
 
@@ -292,7 +297,7 @@ def merge_receipts(
         F.min_by("request_id", first).alias("first_request_id"),
     )
     touched = groups.select("material_no", "month")
-    lo, hi = _time_span(accepted, "requested_at")
+    lo, hi = span or _time_span(accepted, "requested_at")
     receipts_in = _ledger_window(ledger, lo, hi, "month").where(F.col("direction") == 1)
     if "month" not in ledger.columns:
         receipts_in = receipts_in.withColumn("month", month_key("moved_at"))
@@ -325,7 +330,11 @@ def merge_receipts(
 
 
 def merge_issues(
-    ledger: DataFrame, accepted: DataFrame, order: list[str] | None = None, id_base: int | None = None
+    ledger: DataFrame,
+    accepted: DataFrame,
+    order: list[str] | None = None,
+    id_base: int | None = None,
+    span: tuple | None = None,
 ) -> DataFrame:
     """Fold issues into one ledger row per (part, position label, employee, reason, day).
 
@@ -352,7 +361,7 @@ def merge_issues(
         F.min_by("requested_at", first).alias("_first_at"),
     )
     touched = groups.where(F.col("_solo").isNull()).select(*fields, "day", month_key("day").alias("month"))
-    lo, hi = _time_span(accepted, "requested_at")
+    lo, hi = span or _time_span(accepted, "requested_at")
     issues_in = _ledger_window(ledger, lo, hi, "day").where(F.col("direction") == 0).withColumn(
         "day", F.to_date("moved_at")
     )
@@ -513,13 +522,14 @@ def post_requests(
     carry += [c for c in order if c not in carry]
     decided = keep(stock_guard(validated, parts, order, pre, carry), "decisions")
     accepted = decided.where(F.col("status") == ACCEPTED)
-    receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, id_base)
+    span = _time_span(accepted, "requested_at")
+    receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, id_base, span)
     issue_input = (
         accepted.where(F.col("kind") == ISSUE_KIND)
         .join(position_labels(positions), "position_id", "left")
         .withColumn("reason", F.col("post_reason"))
     )
-    issue_rows = merge_issues(ledger, issue_input, order, id_base)
+    issue_rows = merge_issues(ledger, issue_input, order, id_base, span)
     columns = ["movement_id", "moved_at", "material_no", "quantity", "direction", "employee_id", "position_label", "reason"]
     ledger_changes = receipt_rows.withColumn("direction", F.lit(1)).select(*columns).unionByName(
         issue_rows.withColumn("direction", F.lit(0)).select(*columns)
