@@ -115,7 +115,7 @@ def make_fold(carry: tuple[str, ...] = ()):
             mats = pdf["material_no"].tolist()
             kinds = pdf["kind"].to_numpy(dtype=object)
             qty = pd.to_numeric(pdf["quantity"], errors="coerce").fillna(0).to_numpy(dtype=np.int64)
-            foc = pdf["is_foc"].fillna(False).to_numpy(dtype=bool)
+            foc = pdf["is_foc"].astype("boolean").fillna(False).to_numpy(dtype=bool)
             pre = pdf["pre_status"].to_numpy(dtype=object)
             valid = pd.isna(pdf["pre_status"]).to_numpy()
             opening = pdf["_opening"].tolist()
