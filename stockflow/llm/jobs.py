@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontaminate, language_id, line_dedup, pieces, simhash
+from stockflow.llm import decontaminate, language_id, line_dedup, neighbours, pieces, simhash, warc
+from stockflow.session import new_run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +43,16 @@ def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids_job(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each document, checked by decoding them."""
     return pieces.encode(table(spark, root, "documents"), pieces.default_model())
+
+
+def web_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to archives, read these back and list their records."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), folder)
+    return warc.read_archives(spark, folder).drop("html", "url")
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
