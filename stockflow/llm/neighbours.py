@@ -182,6 +182,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "v
 
     built = (
         distinct.withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards)))
+        .repartition(4 * shards, "size", "shard")
         .groupBy("size", "shard")
         .applyInArrow(index, "shard long, size int, v array<double>, ids array<long>, node long, entry boolean, edges array<long>")
         .checkpoint()

@@ -110,13 +110,11 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     """
     rows = with_references(pages, page_id, url, html)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    sample = (
-        pages.where(F.col(page_id).isNotNull() & F.col(html).isNotNull())
-        .select(F.col(page_id).cast("long").alias("page"), F.substring(html, 1, SAMPLE_CHARACTERS).alias("html"))
-        .orderBy(F.xxhash64("page"), "page")
-        .limit(SAMPLE_RECORDS)
-        .collect()
-    )
+    stored = pages.where(F.col(page_id).isNotNull() & F.col(html).isNotNull()).withColumn(page_id, F.col(page_id).cast("long"))
+    chosen = stored.select(page_id).orderBy(F.xxhash64(page_id), page_id).limit(SAMPLE_RECORDS).collect()
+    sample = stored.where(F.col(page_id).isin([r[0] for r in chosen])).select(
+        F.col(page_id).alias("page"), F.substring(html, 1, SAMPLE_CHARACTERS).alias("html")
+    ).orderBy("page").collect()
     dictionary = build_dictionary([record(r.page, None, r.html.encode(), None, date) for r in sample])
 
     def write(batches):
