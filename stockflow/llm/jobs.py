@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontaminate, language_id, line_dedup, neighbours, pieces, simhash, warc
+from stockflow.llm import decontaminate, language_id, language_model, line_dedup, neighbours, pieces, repeated_bytes, simhash, warc
 from stockflow.session import new_run_dir
 
 
@@ -56,3 +56,13 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each document under the bigram counts of all."""
+    return language_model.score_texts(table(spark, root, "documents"))
+
+
+def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that start earlier."""
+    return repeated_bytes.cut_repeats(table(spark, root, "documents"), length=100).drop("kept")
