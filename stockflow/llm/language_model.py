@@ -61,6 +61,19 @@ def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarr
     return np.where(keys[at] == wanted, values[at], 0.0)
 
 
+def summed(sums: np.ndarray, sizes: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Sums and numbers of words of the texts that have any: places, sums, numbers."""
+    some = np.flatnonzero((sizes > 0) | (sums != 0))
+    return small(some), sums[some].tobytes(), small(sizes[some])
+
+
+def add_sums(sums: np.ndarray, sizes: np.ndarray, row: dict) -> None:
+    own = np.frombuffer(row["b"])
+    at = wide(row["a"], len(own))
+    sums[at] += own
+    sizes[at] += wide(row["c"], len(own))
+
+
 def table(rows: list[tuple]) -> pa.Table:
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()] + [pa.binary()] * 4
     return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=NAMES)
@@ -146,42 +159,46 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         seen = both >= LEAST_PAIRS
         value = np.where(seen, np.log(both) - np.log(np.maximum(first, 1)), np.log(BACKOFF * single / total))
         ask = seen & (first == 0)
-        table_rows, begin = [], 0
-        for r, (_, _, doc) in zip(rows, each):
-            mine = slice(begin, begin + len(doc))
-            begin += len(doc)
-            sums = np.bincount(doc, value[mine], r["texts"])
-            table_rows.append((key[0].as_py(), r["block"], SUMS, r["texts"], sums.tobytes(), small(np.bincount(doc, minlength=r["texts"])), None, None))
-            wanted, where = before[mine][ask[mine]], doc[ask[mine]]
-            home = wanted % np.uint64(parts)
-            order = np.argsort(home, kind="stable")
-            for at in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
-                if len(at):
-                    words, which = coded(wanted[at])
-                    table_rows.append((int(home[at[0]]), r["block"], ASKED, r["texts"], words, which, small(where[at]), None))
+        part = key[0].as_py()
+        sizes = [len(e[2]) for e in each]
+        source, doc = np.repeat(np.arange(len(rows)), sizes), np.concatenate([e[2] for e in each])
+        result = []
+        for r, mine in zip(rows, np.split(np.arange(len(doc)), np.cumsum(sizes)[:-1])):
+            sums = np.bincount(doc[mine], value[mine], r["texts"]), np.bincount(doc[mine], minlength=r["texts"])
+            result.append((part, r["block"], SUMS, r["texts"], *summed(*sums), None))
+        # What is asked of a part goes there in one row, whichever blocks it is for.
+        ask = np.flatnonzero(ask)
+        home = before[ask] % np.uint64(parts)
+        order = np.argsort(home, kind="stable")
+        numbers = np.array([(r["block"], r["texts"]) for r in rows], np.int64)
+        for at in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
+            if len(at):
+                from_block, which = np.unique(source[ask[at]], return_inverse=True)
+                result.append((int(home[at[0]]), -1, ASKED, len(from_block), before[ask[at]].tobytes(), small(which), small(doc[ask[at]]), numbers[from_block].tobytes()))
         told = (usual == 0) & (n >= LEAST_PAIRS)
-        table_rows.append((key[0].as_py(), -1, COUNTS, 0, distinct[told].tobytes(), n[told].astype(np.int64).tobytes(), None, None))
-        return table(table_rows)
+        result.append((part, -1, COUNTS, 0, distinct[told].tobytes(), n[told].astype(np.int64).tobytes(), None, None))
+        return table(result)
 
     def answer(key, own):
         rows = own.to_pylist()
         known = [r for r in rows if r["kind"] == COUNTS]
         words = np.concatenate([np.frombuffer(r["a"], np.uint64) for r in known] or [np.zeros(0, np.uint64)])
         n = np.concatenate([np.frombuffer(r["b"], np.int64) for r in known] or [np.zeros(0, np.int64)])
+        order = np.argsort(words)
+        words, n = words[order], n[order]
         found = {}
+        own = lambda block, texts: found.setdefault(block, (np.zeros(texts), np.zeros(texts, np.int64)))
         for r in rows:
-            if r["kind"] == COUNTS:
-                continue
-            sums, sizes = found.setdefault(r["block"], (np.zeros(r["texts"]), np.zeros(r["texts"], np.int64)))
             if r["kind"] == SUMS:
-                sums += np.frombuffer(r["a"])
-                sizes += wide(r["b"], r["texts"])
-            else:
-                distinct = np.frombuffer(r["a"], np.uint64)
-                count = len(r["b"]) // np.min_scalar_type(len(distinct) - 1).itemsize
-                value = -np.log(lookup(words, n, distinct))
-                sums += np.bincount(wide(r["c"], count), value[wide(r["b"], count)], r["texts"])
-        return table([(0, b, SUMS, len(s), s.tobytes(), small(z), None, None) for b, (s, z) in found.items()])
+                add_sums(*own(r["block"], r["texts"]), r)
+            elif r["kind"] == ASKED:
+                asked = np.frombuffer(r["a"], np.uint64)
+                value, which, doc = -np.log(lookup(words, n, asked)), wide(r["b"], len(asked)), wide(r["c"], len(asked))
+                order = np.argsort(which, kind="stable")
+                cuts = np.split(order, np.cumsum(np.bincount(which, minlength=r["texts"]))[:-1])
+                for (block, texts), at in zip(np.frombuffer(r["d"], np.int64).reshape(-1, 2).tolist(), cuts):
+                    np.add.at(own(block, texts)[0], doc[at], value[at])
+        return table([(0, b, SUMS, len(s), *summed(s, z), None) for b, (s, z) in found.items()])
 
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -190,18 +207,16 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_pydict({"block": [number], "ids": pa.array([ids.to_pylist()], pa.list_(ids.type))})
 
     def finish(key, ids, own):
-        result = {"doc": [], "n_words": [], "log_score": []}
-        for row in ids.column("ids").to_pylist():
-            sums, sizes = np.zeros(len(row)), np.zeros(len(row), np.int64)
-            for r in own.to_pylist():
-                sums += np.frombuffer(r["a"])
-                sizes += wide(r["b"], r["texts"])
-            result = {"doc": row, "n_words": sizes, "log_score": sums}
-        return pa.table({"doc": pa.array(result["doc"], ids.schema.field("ids").type.value_type), "n_words": pa.array(result["n_words"], pa.int64()), "log_score": pa.array(result["log_score"], pa.float64())})
-
-    summed = (
+        kinds = [ids.schema.field("ids").type.value_type, pa.int64(), pa.float64()]
+        names = [x for row in ids.column("ids").to_pylist() for x in row]
+        sums, sizes = np.zeros(len(names)), np.zeros(len(names), np.int64)
+        for r in own.to_pylist():
+            add_sums(sums, sizes, r)
+        return pa.table({c: pa.array(v, k) for c, v, k in zip(["doc", "n_words", "log_score"], [names, sizes, sums], kinds)})
+
+    totals = (
         source.mapInArrow(pairs, ROW).groupBy("part").applyInArrow(count_pairs, ROW).groupBy("part").applyInArrow(answer, ROW)
     )
     ids = source.mapInArrow(names, f"block long, ids array<{kind}>")
-    scored = ids.groupBy("block").cogroup(summed.groupBy("block")).applyInArrow(finish, f"doc {kind}, n_words long, log_score double")
+    scored = ids.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish, f"doc {kind}, n_words long, log_score double")
     return scored.select(F.col("doc").alias(doc_id), "n_words", "log_score", (F.col("log_score") / F.nullif("n_words", F.lit(0))).alias("mean_log_score"))
