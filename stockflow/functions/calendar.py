@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTH_KEY_FORMAT = "yyyy-MM"
-MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 
 QUARTERS = {"Q1": 1, "Q2": 2, "Q3": 3, "Q4": 4}
 
@@ -27,7 +26,8 @@ def month_key(col: Column | str) -> Column:
 def minute_text(col: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM' on a 24-hour clock; seconds are dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, MINUTE_FORMAT)
+    # The text of a zoneless time has no session time zone in it, so nothing shifts.
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, len("yyyy-MM-dd HH:mm"))
 
 
 def parse_month(key: str) -> dt.datetime:

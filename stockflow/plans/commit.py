@@ -29,8 +29,14 @@ def new_attempt(out: str) -> str:
 
 
 def write_commit(spark: SparkSession, out: str, record: dict) -> None:
-    """Publish ``record`` (which names the attempt folder) as the commit of ``out``."""
+    """Publish ``record`` (which names the attempt folder) as the commit of ``out``.
+
+    A run that died while it wrote the record leaves a folder without rows, which
+    counts as no commit and is written into.
+    """
+    if read_commit(spark, out) is not None:
+        raise FileExistsError(f"{out} is already committed")
     payload = json.dumps(record, sort_keys=True)
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("errorifexists").text(
+    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("append").text(
         f"{out}/_commit"
     )

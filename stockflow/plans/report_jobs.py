@@ -78,10 +78,11 @@ def receipt_report_export_job(spark: SparkSession, root: str) -> DataFrame:
     """One month's receipts, newest first, written and exported as CSV."""
     t = Tables(spark, root)
     report = R.receipt_report(t.ledger, t.spare_parts, t.employees, *REPORT_MONTH, keyword=REPORT_KEYWORD)
+    newest = [F.col("moved_at").desc(), F.col("movement_id").asc()]
     table = export_with_copy(
-        report, run_dir(spark, "receipt_report_export"), lambda df: R.report_layout(df, "receipt")
+        report, run_dir(spark, "receipt_report_export"), lambda df: R.report_layout(df.orderBy(*newest), "receipt")
     )
-    return table.orderBy(F.col("moved_at").desc(), F.col("movement_id").asc())
+    return table.orderBy(*newest)
 
 
 def issue_report_export_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.sources.schemas import RAW_SCHEMAS
 
 
+# CSV fields keep their white space, and quotes inside them are doubled.
+AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new table at ``path``; fails if ``path`` exists."""
     writer = df.write.mode("errorifexists").format(fmt)
@@ -25,7 +29,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
     """Export a report with a header row (CSV) or as Parquet."""
     if fmt == "csv":
-        df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+        df.write.mode("errorifexists").options(header=True, encoding="UTF-8", **AS_IS).csv(path)
     elif fmt == "parquet":
         df.write.mode("errorifexists").parquet(path)
     else:
@@ -35,7 +39,7 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a CSV report written by :func:`export_report`."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(header=True, multiLine=True, **AS_IS).schema(schema).csv(path)
 
 
 def write_jdbc(df: DataFrame, url: str, name: str, properties: dict[str, str] | None = None) -> None:
