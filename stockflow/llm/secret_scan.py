@@ -112,10 +112,13 @@ def with_features(found: DataFrame, usual: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, usual: DataFrame, trees: int = 30, depth: int = 6) -> RandomForestClassificationModel | None:
     """A forest from findings with ``label`` 1 (a secret) or 0; nothing if there aren't both."""
     rows = with_features(labelled.where("value is not null and label is not null"), usual).withColumn("label", F.col("label").cast("double"))
+    # The forest reads its rows many times; written once, they don't need the texts again.
+    shared_dir(labelled.sparkSession)
+    rows = rows.select("label", "features").checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="onethird")
-    return forest.fit(rows.select("label", "features"))
+    return forest.fit(rows)
 
 
 def find_secrets(
