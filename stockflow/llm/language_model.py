@@ -1,14 +1,13 @@
 """Score texts by a bigram model with stupid backoff.
 
-Pairs of words are dealt by a hash, in packed blocks, so that each part of the
-count tables meets all texts' pairs of that part.  A pair that the collection
-has often enough scores by its share of the first word's occurrences, another
-one by a discounted share of the second word.  A part knows the counts of its
-own second words; counts of first words are asked of the part that has them.
-Each block of texts then gets its sums back.
-
-Very frequent words would fill one part, so their pairs are spread over all
-parts, and their counts, a bounded list, are sent along.
+Texts are put into blocks.  A block counts its own words and pairs of words,
+and sends each distinct one once, with its number, to the part of the count
+table that its hash belongs to.  The parts add the numbers up and send them
+back in the same order, so a block can score its texts without the keys.
+However frequent a word is, it takes one entry for each block.
+
+A pair that the collection has often enough scores by its share of the first
+word's occurrences, another one by a discounted share of the second word.
 """
 
 from __future__ import annotations
@@ -27,16 +26,10 @@ BACKOFF = 0.4
 #: Pairs that occur less often than this aren't in the count table.
 LEAST_PAIRS = 2
 BLOCK_CHARS = 1 << 22
-PART_WORDS = 1 << 20
-#: Words whose pairs are spread.  They come from a sample, which decides where work is done but not its result.
-FREQUENT_WORDS = 4096
-SAMPLE = 0.02
-#: Stands before the first word of a text.
-START = np.uint64(0)
-
-ROW = "part long, block long, kind int, texts int, a binary, b binary, c binary, d binary"
-NAMES = ["part", "block", "kind", "texts", "a", "b", "c", "d"]
-PAIRS, SUMS, COUNTS, ASKED = range(4)
+#: Bytes of text for each part of the count table.
+PART_BYTES = 1 << 23
+#: Keys that stand for any word, and for the start of a text.
+ANY, START = np.uint64(0), np.uint64(1)
 
 
 def small(values: np.ndarray) -> bytes:
@@ -45,56 +38,29 @@ def small(values: np.ndarray) -> bytes:
 
 
 def wide(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64) if count else np.zeros(0, np.int64)
-
-
-def coded(values: np.ndarray) -> tuple[bytes, bytes]:
-    distinct, at = np.unique(values, return_inverse=True)
-    return distinct.tobytes(), small(at)
-
-
-def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key in a sorted list of keys; 0 if it isn't there."""
-    if not len(keys):
-        return np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0.0)
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
 
 
-def summed(sums: np.ndarray, sizes: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Sums and numbers of words of the texts that have any: places, sums, numbers."""
-    some = np.flatnonzero((sizes > 0) | (sums != 0))
-    return small(some), sums[some].tobytes(), small(sizes[some])
+class Grams:
+    """Words and pairs of a block: sorted ``keys``, the number ``n`` of each, and their places for every word."""
 
+    def __init__(self, texts: list[str]):
+        found = Words(texts)
+        count = len(found.hash)
+        self.doc = found.doc
+        self.opens = np.diff(found.doc, prepend=-1) != 0
+        before = np.where(self.opens, START, np.roll(found.hash, 1))
+        both = np.concatenate([found.hash, mix(found.hash * STEP + before)])
+        keys, at, n = np.unique(both, return_inverse=True, return_counts=True)
+        self.keys = np.concatenate([[ANY, START], keys])
+        self.n = np.concatenate([[count, self.opens.sum()], n])
+        self.word, self.pair = at[:count] + 2, at[count:] + 2
 
-def add_sums(sums: np.ndarray, sizes: np.ndarray, row: dict) -> None:
-    own = np.frombuffer(row["b"])
-    at = wide(row["a"], len(own))
-    sums[at] += own
-    sizes[at] += wide(row["c"], len(own))
-
-
-def table(rows: list[tuple]) -> pa.Table:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()] + [pa.binary()] * 4
-    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=NAMES)
-
-
-def count_words(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """(word, n), of the ``known`` hashes only if given; ``START`` counts texts, and null all words."""
-
-    def count(batches):
-        for batch in batches:
-            for _, part in blocks(batch.column(0).to_pylist(), BLOCK_CHARS):
-                found = Words(part)
-                words, n = np.unique(found.hash, return_counts=True)
-                if known is not None:
-                    own = np.isin(words, known)
-                    words, n = words[own], n[own]
-                keys = words.view(np.int64).tolist() + [int(START), None]
-                totals = [len(np.unique(found.doc)), len(found.hash)]
-                yield pa.RecordBatch.from_pydict({"word": pa.array(keys, pa.int64()), "n": pa.array(n.tolist() + totals, pa.int64())})
-
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def scores(self, counts: np.ndarray) -> np.ndarray:
+        """The score of each word, from the collection's count of each key."""
+        word, pair = counts[self.word], counts[self.pair]
+        before = np.where(self.opens, counts[1], np.roll(word, 1))
+        return np.where(pair >= LEAST_PAIRS, np.log(pair / before), np.log(BACKOFF * word / max(1, counts[0])))
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,117 +72,62 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     number, and repeated rows count as often as they occur.
     """
     source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    likely = count_words(source.select("text").sample(SAMPLE, seed=1), None).where("word is not null").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    listed = np.unique(np.array([r.word for r in likely.collect()] + [int(START)], np.int64).view(np.uint64))
-    counts = {r.word: r.n for r in count_words(source.select("text"), listed).collect()}
-    total = max(1, counts.pop(None, 0))
-    parts = ceil(total / PART_WORDS)
-    frequent = np.array(sorted(np.array(list(counts), np.int64).view(np.uint64).tolist()), np.uint64)
-    frequency = np.array([counts[int(w)] for w in frequent.view(np.int64)], np.float64)
-
-    def numbered(batches):
-        """(block number, ids, texts), numbered alike whenever a task is repeated."""
+    kind = docs.schema[doc_id].dataType.simpleString()
+    parts = max(1, ceil((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES))
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def split(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, own in blocks(batch.column(1).to_pylist(), BLOCK_CHARS):
-                yield number, batch.column(0).slice(first, len(own)), own
+                columns = [pa.array([number] * len(own), pa.int64()), pa.array(range(len(own)), pa.int32())]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, batch.column(0).slice(first, len(own)), pa.array(own, pa.string())], ["block", "place", "doc", "text"]
+                )
                 number += 1
 
-    def pairs(batches):
-        for number, _, own in numbered(batches):
-            found = Words(own)
-            before = np.concatenate([[START], found.hash[:-1]])
-            before[np.concatenate([[True], found.doc[1:] != found.doc[:-1]])[: len(found.hash)]] = START
-            before = before[: len(found.hash)]
-            spread = lookup(frequent, frequency, found.hash) > 0
-            part = np.where(spread, mix(found.hash * STEP + before), found.hash) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            rows = []
-            for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                if len(at):
-                    words, which = coded(found.hash[at])
-                    firsts, first = coded(before[at])
-                    rows.append((int(part[at[0]]), number, PAIRS, len(own), words, firsts, small(found.doc[at]), len(which).to_bytes(4, "little") + which + first))
-            yield from table(rows).to_batches()
-
-    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        size = int.from_bytes(row["d"][:4], "little")
-        words, firsts = np.frombuffer(row["a"], np.uint64), np.frombuffer(row["b"], np.uint64)
-        which, first = row["d"][4 : 4 + size], row["d"][4 + size :]
-        count = size // np.min_scalar_type(len(words) - 1).itemsize
-        return words[wide(which, count)], firsts[wide(first, count)], wide(row["c"], count)
-
-    def count_pairs(key, own):
-        rows = own.to_pylist()
-        each = [unpack(r) for r in rows]
-        word, before = (np.concatenate([e[i] for e in each]) for i in (0, 1))
-        _, at, n = np.unique(mix(word * STEP + before), return_inverse=True, return_counts=True)
-        both = n[at]
-        distinct, at, n = np.unique(word, return_inverse=True, return_counts=True)
-        usual = lookup(frequent, frequency, distinct)
-        single = np.where(usual > 0, usual, n)[at]
-        first = lookup(frequent, frequency, before)
-        seen = both >= LEAST_PAIRS
-        value = np.where(seen, np.log(both) - np.log(np.maximum(first, 1)), np.log(BACKOFF * single / total))
-        ask = seen & (first == 0)
-        part = key[0].as_py()
-        sizes = [len(e[2]) for e in each]
-        source, doc = np.repeat(np.arange(len(rows)), sizes), np.concatenate([e[2] for e in each])
-        result = []
-        for r, mine in zip(rows, np.split(np.arange(len(doc)), np.cumsum(sizes)[:-1])):
-            sums = np.bincount(doc[mine], value[mine], r["texts"]), np.bincount(doc[mine], minlength=r["texts"])
-            result.append((part, r["block"], SUMS, r["texts"], *summed(*sums), None))
-        # What is asked of a part goes there in one row, whichever blocks it is for.
-        ask = np.flatnonzero(ask)
-        home = before[ask] % np.uint64(parts)
-        order = np.argsort(home, kind="stable")
-        numbers = np.array([(r["block"], r["texts"]) for r in rows], np.int64)
-        for at in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
-            if len(at):
-                from_block, which = np.unique(source[ask[at]], return_inverse=True)
-                result.append((int(home[at[0]]), -1, ASKED, len(from_block), before[ask[at]].tobytes(), small(which), small(doc[ask[at]]), numbers[from_block].tobytes()))
-        told = (usual == 0) & (n >= LEAST_PAIRS)
-        result.append((part, -1, COUNTS, 0, distinct[told].tobytes(), n[told].astype(np.int64).tobytes(), None, None))
-        return table(result)
-
-    def answer(key, own):
-        rows = own.to_pylist()
-        known = [r for r in rows if r["kind"] == COUNTS]
-        words = np.concatenate([np.frombuffer(r["a"], np.uint64) for r in known] or [np.zeros(0, np.uint64)])
-        n = np.concatenate([np.frombuffer(r["b"], np.int64) for r in known] or [np.zeros(0, np.int64)])
-        order = np.argsort(words)
-        words, n = words[order], n[order]
-        found = {}
-        own = lambda block, texts: found.setdefault(block, (np.zeros(texts), np.zeros(texts, np.int64)))
-        for r in rows:
-            if r["kind"] == SUMS:
-                add_sums(*own(r["block"], r["texts"]), r)
-            elif r["kind"] == ASKED:
-                asked = np.frombuffer(r["a"], np.uint64)
-                value, which, doc = -np.log(lookup(words, n, asked)), wide(r["b"], len(asked)), wide(r["c"], len(asked))
-                order = np.argsort(which, kind="stable")
-                cuts = np.split(order, np.cumsum(np.bincount(which, minlength=r["texts"]))[:-1])
-                for (block, texts), at in zip(np.frombuffer(r["d"], np.int64).reshape(-1, 2).tolist(), cuts):
-                    np.add.at(own(block, texts)[0], doc[at], value[at])
-        return table([(0, b, SUMS, len(s), *summed(s, z), None) for b, (s, z) in found.items()])
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-
-    def names(batches):
-        for number, ids, _ in numbered(batches):
-            yield pa.RecordBatch.from_pydict({"block": [number], "ids": pa.array([ids.to_pylist()], pa.list_(ids.type))})
-
-    def finish(key, ids, own):
-        kinds = [ids.schema.field("ids").type.value_type, pa.int64(), pa.float64()]
-        names = [x for row in ids.column("ids").to_pylist() for x in row]
-        sums, sizes = np.zeros(len(names)), np.zeros(len(names), np.int64)
-        for r in own.to_pylist():
-            add_sums(sums, sizes, r)
-        return pa.table({c: pa.array(v, k) for c, v, k in zip(["doc", "n_words", "log_score"], [names, sizes, sums], kinds)})
-
-    totals = (
-        source.mapInArrow(pairs, ROW).groupBy("part").applyInArrow(count_pairs, ROW).groupBy("part").applyInArrow(answer, ROW)
+    def count_block(key, own):
+        grams = Grams(own.sort_by("place").column("text").to_pylist())
+        cuts = np.searchsorted(grams.keys, edges)
+        keys, n = np.split(grams.keys, cuts), np.split(grams.n, cuts)
+        some = [i for i in range(parts) if len(keys[i])]
+        return pa.table(
+            {
+                "part": pa.array(some, pa.int64()),
+                "block": pa.array([key[0].as_py()] * len(some), pa.int64()),
+                "keys": pa.array([keys[i].tobytes() for i in some], pa.binary()),
+                "n": pa.array([small(n[i]) for i in some], pa.binary()),
+            }
+        )
+
+    def add_up(key, own):
+        keys = [np.frombuffer(k, np.uint64) for k in own.column("keys").to_pylist()]
+        n = np.concatenate([wide(x, len(k)) for x, k in zip(own.column("n").to_pylist(), keys)])
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(at, n).astype(np.int64)[at]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        return pa.table(
+            {
+                "block": own.column("block"),
+                "part": own.column("part"),
+                "size": pa.array([len(k) for k in keys], pa.int32()),
+                "n": pa.array([small(x) for x in np.split(total, cuts)], pa.binary()),
+            }
+        )
+
+    def score_block(key, own, counted):
+        own, counted = own.sort_by("place"), counted.sort_by("part")
+        grams = Grams(own.column("text").to_pylist())
+        counts = np.concatenate([wide(n, k) for n, k in zip(counted.column("n").to_pylist(), counted.column("size").to_pylist())])
+        sizes = np.bincount(grams.doc, minlength=len(own))
+        sums = np.bincount(grams.doc, grams.scores(counts), minlength=len(own))
+        return pa.table({"doc": own.column("doc"), "n_words": pa.array(sizes, pa.int64()), "log_score": pa.array(sums, pa.float64())})
+
+    texts = source.mapInArrow(split, f"block long, place int, doc {kind}, text string").groupBy("block")
+    counted = (
+        texts.applyInArrow(count_block, "part long, block long, keys binary, n binary")
+        .groupBy("part")
+        .applyInArrow(add_up, "block long, part long, size int, n binary")
     )
-    ids = source.mapInArrow(names, f"block long, ids array<{kind}>")
-    scored = ids.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish, f"doc {kind}, n_words long, log_score double")
+    scored = texts.cogroup(counted.groupBy("block")).applyInArrow(score_block, f"doc {kind}, n_words long, log_score double")
     return scored.select(F.col("doc").alias(doc_id), "n_words", "log_score", (F.col("log_score") / F.nullif("n_words", F.lit(0))).alias("mean_log_score"))

@@ -18,10 +18,8 @@ def plain(texts):
 
 
 def test_equals_plain_counts(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "PART_WORDS", 500)
+    monkeypatch.setattr(language_model, "PART_BYTES", 3000)
     monkeypatch.setattr(language_model, "BLOCK_CHARS", 900)
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
-    monkeypatch.setattr(language_model, "SAMPLE", 0.5)
     rng = random.Random(6)
     word = lambda: rng.choice(["the", "of", "A", "été"]) if rng.random() < 0.4 else "w" + str(int(rng.expovariate(0.02)))
     texts = [" ".join(word() for _ in range(rng.randint(0, 80))) for _ in range(150)] + [None, "", "the", "the " * 400, "once"]
