@@ -41,6 +41,16 @@ def wide(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, all first bytes before all second ones, so that the shuffle can compress the leading zeros."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 class Grams:
     """Words and pairs of a block: sorted ``keys``, the number ``n`` of each, and their places for every word."""
 
@@ -95,13 +105,13 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             {
                 "part": pa.array(some, pa.int64()),
                 "block": pa.array([key[0].as_py()] * len(some), pa.int64()),
-                "keys": pa.array([keys[i].tobytes() for i in some], pa.binary()),
+                "keys": pa.array([packed(keys[i]) for i in some], pa.binary()),
                 "n": pa.array([small(n[i]) for i in some], pa.binary()),
             }
         )
 
     def add_up(key, own):
-        keys = [np.frombuffer(k, np.uint64) for k in own.column("keys").to_pylist()]
+        keys = [unpacked(k) for k in own.column("keys").to_pylist()]
         n = np.concatenate([wide(x, len(k)) for x, k in zip(own.column("n").to_pylist(), keys)])
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, n).astype(np.int64)[at]
