@@ -104,6 +104,43 @@ def month_spine(ledger: DataFrame) -> DataFrame:
     return months.select(month_key("m").alias("month"))
 
 
+def consolidate_ledger(ledger: DataFrame) -> DataFrame:
+    """The ledger as postings keep it: a receipt row per part and month, an issue
+    row per part, position, employee, reason and day.
+
+    A merged row has the lowest id of its group and that row's other fields; a
+    receipt moves to the latest time.  An issue with a NULL among its five
+    fields stays alone.  Consolidating again changes nothing.
+    """
+    is_receipt = F.col("direction") == RECEIPT
+    day = F.to_date("moved_at")
+    issue_key = ["position_label", "employee_id", "reason"]
+    complete = F.col("material_no").isNotNull() & day.isNotNull()
+    for name in issue_key:
+        complete = complete & F.col(name).isNotNull()
+    groups = ledger.where(F.col("direction").isin(RECEIPT, ISSUE)).groupBy(
+        "direction",
+        "material_no",
+        F.when(is_receipt, F.trunc(day, "MM")).otherwise(day).alias("_period"),
+        *[F.when(~is_receipt, F.col(c)).alias(f"_{c}") for c in issue_key],
+        F.when(~is_receipt & ~complete, F.col("movement_id")).alias("_alone"),
+    )
+    merged = groups.agg(
+        F.min("movement_id").alias("movement_id"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.max("moved_at").alias("_latest"),
+        F.min_by(F.struct("moved_at", *issue_key), "movement_id").alias("_first"),
+    )
+    return merged.select(
+        "movement_id",
+        F.when(is_receipt, F.col("_latest")).otherwise(F.col("_first.moved_at")).alias("moved_at"),
+        "material_no",
+        "quantity",
+        "direction",
+        *[F.col(f"_first.{c}").alias(c) for c in ("employee_id", "position_label", "reason")],
+    )
+
+
 def daily_receipts(ledger: DataFrame, parts: DataFrame) -> DataFrame:
     """Quantity received per calendar day and known part."""
     daily = receipts(ledger).groupBy(F.to_date("moved_at").alias("day"), "material_no").agg(

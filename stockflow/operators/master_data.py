@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import strip_ws
+from stockflow.operators.posting import REQUEST_ROW_IDS
 from stockflow.sources.schemas import RAW_SCHEMAS
 
 MISSING_FIELD = "missing_field"
@@ -30,6 +31,11 @@ NEW_PART_REASON = "Thêm vật liệu mới"
 # Department of machines added from the form.
 DEFAULT_DEPT_ID = 1
 
+# A new row's id is one of these numbers plus its form's id: above all stored ids
+# and, in the ledger, above the rows of stock requests.
+FORM_ROW_IDS = 2 * REQUEST_ROW_IDS
+MACHINE_FORM_IDS = 10**15
+
 
 def _order_key():
     return F.struct(F.col("requested_at"), F.col("request_id"))
@@ -113,11 +119,11 @@ def registered_parts(decisions: DataFrame) -> DataFrame:
     )
 
 
-def opening_receipts(decisions: DataFrame, id_base: int) -> DataFrame:
+def opening_receipts(decisions: DataFrame) -> DataFrame:
     """A receipt ledger row for each accepted part whose opening stock is above 0."""
     opened = decisions.where((F.col("status") == ACCEPTED) & (F.col("stock") > 0))
     return opened.select(
-        (F.lit(id_base) + F.col("request_id")).alias("movement_id"),
+        (F.lit(FORM_ROW_IDS) + F.col("request_id")).alias("movement_id"),
         F.col("requested_at").alias("moved_at"),
         "material_no",
         F.col("stock").alias("quantity"),
@@ -275,32 +281,22 @@ def add_machines(machine_requests: DataFrame, machine_groups: DataFrame) -> Data
     )
 
 
-def new_machine_rows(decisions: DataFrame, machine_id_base: int) -> DataFrame:
-    """Machine rows for accepted requests; ids are ``base + request_id``."""
+def new_machine_rows(decisions: DataFrame) -> DataFrame:
+    """Machine rows for accepted requests; their ids follow from those of the requests."""
     accepted = decisions.where(F.col("status") == ACCEPTED)
     return accepted.select(
-        (F.lit(machine_id_base) + F.col("request_id")).alias("id"),
+        (F.lit(MACHINE_FORM_IDS) + F.col("request_id")).alias("id"),
         F.col("machine_name").alias("name"),
         F.col("group_id").alias("group_mc_id"),
         "dept_id",
     )
 
 
-def new_position_rows(decisions: DataFrame, machine_id_base: int, position_id_base: int) -> DataFrame:
+def new_position_rows(decisions: DataFrame) -> DataFrame:
     """One position per accepted machine, pointing at the new machine id."""
     accepted = decisions.where(F.col("status") == ACCEPTED)
     return accepted.select(
-        (F.lit(position_id_base) + F.col("request_id")).alias("id"),
-        (F.lit(machine_id_base) + F.col("request_id")).alias("mc_id"),
+        (F.lit(MACHINE_FORM_IDS) + F.col("request_id")).alias("id"),
+        (F.lit(MACHINE_FORM_IDS) + F.col("request_id")).alias("mc_id"),
         F.col("position_label").alias("mc_pos"),
     )
-
-
-def id_base_above(df: DataFrame, column: str) -> int:
-    """A power of ten above every value of ``column``: new ids ``base + request_id``
-    then never collide with stored ones and stay the same on a rerun."""
-    top = df.agg(F.max(column)).first()[0] or 0
-    base = 10
-    while base <= top:
-        base *= 10
-    return base

@@ -50,6 +50,11 @@ FOC_REASON = "FOC"
 # Reason stored on ledger rows created by a receipt ("goods receipt").
 RECEIPT_REASON = "Nhập kho"
 
+# A ledger row that a stock request creates has this number plus the request's id.
+# Stored rows have lower ids, and rows of part forms higher ones, so ids never
+# meet and stay the same however often the tables are updated.
+REQUEST_ROW_IDS = 10**15
+
 FOLD_SCHEMA = "request_id long, material_no string, status string, stock_after long"
 # Kind of the leading row that carries a part's opening balance into the fold.
 OPENING_KIND = "_opening"
@@ -276,7 +281,6 @@ def merge_receipts(
     ledger: DataFrame,
     accepted: DataFrame,
     order: list[str] | None = None,
-    id_base: int | None = None,
     span: tuple | None = None,
 ) -> DataFrame:
     """Fold accepted receipts into one ledger row per (part, calendar month).
@@ -322,18 +326,13 @@ def merge_receipts(
         F.when(matched, F.col("_m.position_label")).alias("position_label"),
         "first_request_id",
     )
-    if id_base is not None:
-        out = out.withColumn(
-            "movement_id", F.coalesce(F.col("matched_id"), F.lit(id_base) + F.col("first_request_id"))
-        )
-    return out
+    return out.withColumn("movement_id", F.coalesce("matched_id", F.lit(REQUEST_ROW_IDS) + F.col("first_request_id")))
 
 
 def merge_issues(
     ledger: DataFrame,
     accepted: DataFrame,
     order: list[str] | None = None,
-    id_base: int | None = None,
     span: tuple | None = None,
 ) -> DataFrame:
     """Fold issues into one ledger row per (part, position label, employee, reason, day).
@@ -343,7 +342,7 @@ def merge_issues(
     five fields stands alone.  A group that finds an issue row with the same
     five fields on that day (the lowest id) adds to it and keeps its time;
     otherwise it becomes a new row stamped with the time of its first request
-    in processing order, whose id (plus ``id_base``) the new row takes.
+    in processing order, whose id (plus ``REQUEST_ROW_IDS``) the new row takes.
     Only the ledger days the issues fall in are read.
     """
     order = order or ["requested_at"]
@@ -385,11 +384,9 @@ def merge_issues(
         F.coalesce(F.col("_m.moved_at"), F.col("_first_at")).alias("moved_at"),
         "_creator",
     )
-    if id_base is not None:
-        out = out.withColumn(
-            "movement_id", F.coalesce(F.col("matched_id"), F.lit(id_base) + F.col("_creator"))
-        )
-    return out.drop("_creator")
+    return out.withColumn(
+        "movement_id", F.coalesce("matched_id", F.lit(REQUEST_ROW_IDS) + F.col("_creator"))
+    ).drop("_creator")
 
 
 def apply_receipts(parts: DataFrame, accepted: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -474,17 +471,6 @@ def part_changes(parts: DataFrame, accepted: DataFrame, order: list[str]) -> Dat
     )
 
 
-def next_id_base(ledger: DataFrame) -> int:
-    """An id offset above every existing movement id (a power of ten, so new
-    ids ``base + request_id`` read clearly and stay stable while the ledger's
-    maximum stays below it)."""
-    top = ledger.agg(F.max("movement_id")).first()[0] or 0
-    base = 10
-    while base <= top:
-        base *= 10
-    return base
-
-
 def _checkpoint(df: DataFrame, name: str) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -497,7 +483,6 @@ def post_requests(
     positions: DataFrame,
     requests: DataFrame,
     order: list[str] | None = None,
-    id_base: int | None = None,
     keep=None,
 ) -> dict[str, DataFrame]:
     """The whole posting step over distinct requests.
@@ -514,8 +499,6 @@ def post_requests(
     """
     order = order or ["requested_at"]
     keep = keep or _checkpoint
-    if id_base is None:
-        id_base = next_id_base(ledger)
     validated = validate_requests(distinct_requests(requests), machines, positions)
     pre = F.when(F.col("status") != VALID, F.col("status"))
     carry = ["kind", "quantity", "is_foc", "price", "employee_id", "position_id", "post_reason", "requested_at"]
@@ -523,13 +506,13 @@ def post_requests(
     decided = keep(stock_guard(validated, parts, order, pre, carry), "decisions")
     accepted = decided.where(F.col("status") == ACCEPTED)
     span = _time_span(accepted, "requested_at")
-    receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, id_base, span)
+    receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, span)
     issue_input = (
         accepted.where(F.col("kind") == ISSUE_KIND)
         .join(position_labels(positions), "position_id", "left")
         .withColumn("reason", F.col("post_reason"))
     )
-    issue_rows = merge_issues(ledger, issue_input, order, id_base, span)
+    issue_rows = merge_issues(ledger, issue_input, order, span)
     columns = ["movement_id", "moved_at", "material_no", "quantity", "direction", "employee_id", "position_label", "reason"]
     ledger_changes = receipt_rows.withColumn("direction", F.lit(1)).select(*columns).unionByName(
         issue_rows.withColumn("direction", F.lit(0)).select(*columns)
@@ -538,7 +521,6 @@ def post_requests(
         "statuses": decided.select("request_id", "material_no", "status", "stock_after"),
         "ledger_changes": ledger_changes,
         "part_changes": part_changes(parts, accepted, order),
-        "id_base": id_base,
     }
 
 
@@ -548,28 +530,44 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(changes.select(*table.columns))
 
 
-def reconcile(opening: DataFrame, closing: DataFrame, statuses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per part: opening stock + accepted receipts - accepted charged issues
-    against the closing stock, with a ``balanced`` flag."""
-    accepted = distinct_requests(requests).join(
-        statuses.where(F.col("status") == ACCEPTED).select("request_id"), "request_id", "left_semi"
-    )
-    flows = accepted.groupBy("material_no").agg(
-        F.sum(F.when(F.col("kind") == RECEIPT_KIND, F.col("quantity")).otherwise(F.lit(0))).alias("received"),
-        F.sum(
-            F.when((F.col("kind") == ISSUE_KIND) & ~F.col("is_foc"), F.col("quantity")).otherwise(F.lit(0))
-        ).alias("issued_charged"),
+def reconcile(
+    opening: DataFrame, closing: DataFrame, statuses: DataFrame, requests: DataFrame, order: list[str]
+) -> DataFrame:
+    """Every part's stored closing stock against two other accounts of it.
+
+    ``expected_stock`` is the opening stock with the accepted receipts and less
+    the accepted charged issues; ``last_stock_after`` is what the part's last
+    request reported, NULL without requests.  ``balanced`` says that the closing
+    stock equals both.  Parts without accepted requests must keep their stock.
+    """
+    accepted = F.col("status") == ACCEPTED
+    charged = accepted & (F.col("kind") == ISSUE_KIND) & ~F.col("is_foc")
+    last = F.struct(*order, "request_id")
+    flows = (
+        distinct_requests(requests)
+        .join(statuses.select("request_id", "status", "stock_after"), "request_id")
+        .groupBy("material_no")
+        .agg(
+            F.sum(F.when(accepted & (F.col("kind") == RECEIPT_KIND), F.col("quantity"))).alias("_in"),
+            F.sum(F.when(charged, F.col("quantity"))).alias("_out"),
+            F.max_by("stock_after", last).alias("last_stock_after"),
+            F.lit(True).alias("_asked"),
+        )
     )
-    o = opening.select("material_no", F.col("stock").alias("opening_stock"))
-    c = closing.select("material_no", F.col("stock").alias("closing_stock"))
-    joined = flows.join(o, "material_no", "left").join(c, "material_no", "left")
-    expected = F.coalesce(F.col("opening_stock"), F.lit(0)) + F.col("received") - F.col("issued_charged")
-    return joined.select(
+    before = opening.select("material_no", F.col("stock").alias("opening_stock"))
+    after = closing.select("material_no", F.col("stock").alias("closing_stock"))
+    joined = before.join(after, "material_no", "full").join(flows, "material_no", "left")
+    # Stock that is NULL counts as 0 once something is received, and stays NULL otherwise.
+    opened = F.when(F.col("_in").isNotNull(), F.coalesce("opening_stock", F.lit(0))).otherwise(F.col("opening_stock"))
+    received, issued = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("_in", "_out"))
+    stock = F.col("closing_stock")
+    return joined.withColumn("expected_stock", (opened + received - issued).cast("bigint")).select(
         "material_no",
         "opening_stock",
-        F.col("received").cast("bigint").alias("received"),
-        F.col("issued_charged").cast("bigint").alias("issued_charged"),
+        received.alias("received"),
+        issued.alias("issued_charged"),
         "closing_stock",
-        expected.cast("bigint").alias("expected_stock"),
-        F.coalesce(F.col("closing_stock") == expected, F.lit(False)).alias("balanced"),
+        "expected_stock",
+        "last_stock_after",
+        (stock.eqNullSafe(F.col("expected_stock")) & (F.col("_asked").isNull() | stock.eqNullSafe(F.col("last_stock_after")))).alias("balanced"),
     )

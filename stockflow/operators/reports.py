@@ -196,10 +196,11 @@ def issue_report(
             fitted, "machine_type_id", "left"
         )
     else:
-        part_info = parts.select("material_no", "description", "bin", "machine_type_id").join(
-            machine_names_by_type(machine_groups, machines), "machine_type_id", "left"
-        )
+        part_info = parts.select("material_no", "description", "bin", "machine_type_id")
     known = moves.join(part_info, "material_no", "inner")
+    if not fan_out:
+        # The texts are long: they join the issues last, from one row for each type.
+        known = known.join(machine_names_by_type(machine_groups, machines), "machine_type_id", "left")
     named = known.join(_employee_names(employees), "employee_id", "left")
     report = named.select(
         "movement_id",
@@ -214,48 +215,3 @@ def issue_report(
         "position_label",
     )
     return _keyword_filter(report, keyword)
-
-
-# Display headers of the exported receipt report, in column order, with the
-# report column each shows: receipt date, part number, description, quantity,
-# storage bin, employee, reason.
-RECEIPT_REPORT_HEADERS = [
-    ("moved_at", "Ngày nhập kho"),
-    ("material_no", "Mã phụ tùng"),
-    ("description", "Mô tả"),
-    ("quantity", "Số lượng"),
-    ("bin", "Vị trí lưu (BIN)"),
-    ("employee_name", "Nhân viên"),
-    ("reason", "Lý do"),
-]
-
-# Display headers of the exported issue report: date, part number,
-# description, quantity, type, storage bin, employee, machine name, machine position.
-ISSUE_REPORT_HEADERS = [
-    ("moved_at", "Ngày"),
-    ("material_no", "Mã phụ tùng"),
-    ("description", "Mô tả"),
-    ("quantity", "Số lượng"),
-    ("type", "Loại"),
-    ("bin", "Vị trí lưu (BIN)"),
-    ("employee_name", "Nhân viên"),
-    ("machine_names", "Tên máy"),
-    ("position_label", "Vị trí máy"),
-]
-
-REPORT_HEADERS = {"receipt": RECEIPT_REPORT_HEADERS, "issue": ISSUE_REPORT_HEADERS}
-
-
-def report_layout(report: DataFrame, kind: str) -> DataFrame:
-    """Select, order and rename report columns to their display headers.
-
-    Receipt dates are shown to the minute ('YYYY-MM-DD HH:MM').
-    """
-    from stockflow.functions.calendar import minute_text
-
-    headers = REPORT_HEADERS[kind]
-    cols = []
-    for column, header in headers:
-        value = minute_text(column) if (kind == "receipt" and column == "moved_at") else F.col(column)
-        cols.append(value.alias(header))
-    return report.select(*cols)

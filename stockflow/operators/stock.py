@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import in_month_range, storage_days
@@ -187,6 +187,46 @@ def rank_stock(parts: DataFrame) -> DataFrame:
     return ranked.select("material_no", "stock", "rank")
 
 
+SORT_COLUMNS = [c for c in STOCK_VIEW_COLUMNS if c not in ("image_url", "storage_days")]
+
+
+def sort_stock_list(
+    parts: DataFrame, machine_types: DataFrame, column: str = "description", descending: bool = False
+) -> DataFrame:
+    """The place of each typed part when the stock list is sorted by ``column``.
+
+    NULL is the lowest value; ties go by material_no, ascending either way.
+    """
+    if column not in SORT_COLUMNS:
+        raise ValueError(f"the stock list can't be sorted by {column!r}")
+    typed = with_machine_type(parts, machine_types)
+    value = parse_flag(column) if column == "safety_stock_check" else F.col(column)
+    listed = typed.select("material_no", value.alias("_value"))
+    first = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_first()
+    return number_rows(listed, [first, F.col("material_no").asc()], "rank").select("material_no", "rank")
+
+
+def stock_age_buckets(parts: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Number, stock and value of all parts by their days in storage, to review slow movers.
+
+    'restocked' parts were received after their last issue; 'unknown' ones have no receipt.
+    """
+    days = storage_days("import_date", "export_date", as_of)
+    bucket = (
+        F.when(days.isNull(), "unknown")
+        .when(days < 0, "restocked")
+        .when(days <= 30, "0-30")
+        .when(days <= 90, "31-90")
+        .when(days <= 365, "91-365")
+        .otherwise("over 365")
+    )
+    return parts.groupBy(bucket.alias("age_bucket")).agg(
+        F.count("*").alias("part_count"),
+        zero_sum("stock").alias("stock"),
+        zero_sum(line_value("stock", "price"), VALUE_TYPE).alias("value"),
+    )
+
+
 def top_stock_part(parts: DataFrame, machine_types: DataFrame, **filters) -> DataFrame:
     """The filtered part with the most stock (smallest material_no among ties), or 'N/A'."""
     typed = with_machine_type(parts, machine_types)
@@ -244,7 +284,7 @@ def filter_options(
 ) -> DataFrame:
     """(option, value) pairs offered by the list filters; NULLs left out."""
     used_types = machine_types.join(
-        parts.select(F.col("machine_type_id").alias("id")), "id", "left_semi"
+        parts.select(F.col("machine_type_id").alias("id")).distinct(), "id", "left_semi"
     ).select(F.lit("machine_type").alias("option"), F.col("machine").alias("value"))
     staff = [
         employees.select(F.lit(c).alias("option"), F.col(c).alias("value")) for c in ("title", "level", "address")
@@ -263,8 +303,7 @@ def last_inbound(parts: DataFrame, start: str, end: str) -> DataFrame:
     with unique part numbers that is the row's own.
     """
     considered = parts.where(in_month_range("import_date", start, end))
-    latest = considered.groupBy("material_no").agg(F.max("import_date").alias("last_inbound_date"))
-    kept = considered.where(F.col("stock") > 0).join(latest, "material_no", "inner")
-    return kept.select(
+    latest = F.max("import_date").over(Window.partitionBy("material_no"))
+    return considered.withColumn("last_inbound_date", latest).where(F.col("stock") > 0).select(
         "material_no", "description", "stock", "price", "safety_stock", "import_date", "last_inbound_date"
     )

@@ -41,7 +41,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def export_with_copy(df: DataFrame, out: str, layout=None) -> DataFrame:
     """Write the rows once as Parquet, export them as CSV with a header row
-    from that copy (through ``layout`` when given, e.g. display headers), and
+    from that copy (through ``layout`` when given, e.g. sorted), and
     return the Parquet copy."""
     table = materialize(df, f"{out}/rows")
     export_report(layout(table) if layout else table, f"{out}/report_csv")

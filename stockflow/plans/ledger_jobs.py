@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.functions.calendar import month_key
 from stockflow.operators import ledger as L
+from stockflow.operators.references import REFERENCES, broken_references
+from stockflow.operators.trends import monthly_part_turnover
 from stockflow.plans.common import Tables, materialize, run_dir
 
 REPORT_MONTH = (2025, 3)
@@ -260,3 +263,68 @@ def dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the dashboard tables in a fresh run folder; returns the monthly series."""
     _, series = dashboard_refresh(spark, root, run_dir(spark, "dashboard_refresh"))
     return series
+
+
+CONSOLIDATE_LEDGER_SQL = """
+WITH k AS (
+  SELECT *, CASE WHEN im_ex_flag = 1 THEN date_trunc('month', date) ELSE date_trunc('day', date) END AS period,
+         CASE WHEN im_ex_flag = 0 THEN mc_pos_id END AS kp, CASE WHEN im_ex_flag = 0 THEN empl_id END AS ke,
+         CASE WHEN im_ex_flag = 0 THEN reason END AS kr,
+         CASE WHEN im_ex_flag = 0 AND (part_id IS NULL OR mc_pos_id IS NULL OR empl_id IS NULL
+                                       OR reason IS NULL OR date IS NULL) THEN id END AS alone
+  FROM stock_moves
+)
+SELECT min(id) AS movement_id,
+       CASE WHEN im_ex_flag = 1 THEN max(date) ELSE arg_min_null(date, id) END AS moved_at,
+       part_id AS material_no, CAST(sum(quantity) AS BIGINT) AS quantity, im_ex_flag AS direction,
+       arg_min_null(empl_id, id) AS employee_id, arg_min_null(mc_pos_id, id) AS position_label,
+       arg_min_null(reason, id) AS reason
+FROM k GROUP BY im_ex_flag, part_id, period, kp, ke, kr, alone
+"""
+
+BROKEN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}.{column}' AS reference, CAST({column} AS VARCHAR) AS value, count(*) AS row_count
+FROM {table} s WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = s.{column})
+GROUP BY {column}"""
+    for (table, column), (target, key) in REFERENCES.items()
+)
+
+MONTHLY_PART_TURNOVER_SQL = """
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(date)), date_trunc('month', max(date)), INTERVAL 1 MONTH)) AS start
+  FROM stock_moves
+),
+c AS (
+  SELECT part_id, date_trunc('month', date) AS start, sum(CASE WHEN im_ex_flag = 0 THEN quantity ELSE 0 END) AS issued,
+         sum(CASE WHEN im_ex_flag = 1 THEN quantity WHEN reason IS DISTINCT FROM 'FOC' THEN -quantity ELSE 0 END) AS change
+  FROM stock_moves GROUP BY 1, 2
+),
+e AS (
+  SELECT p.material_no, m.start, coalesce(sum(c.issued) FILTER (c.start = m.start), 0) AS issued,
+         any_value(p.stock) - coalesce(sum(c.change) FILTER (c.start > m.start), 0) AS closing,
+         any_value(p.stock) - coalesce(sum(c.change) FILTER (c.start >= m.start), 0) AS opening
+  FROM spare_parts p CROSS JOIN months m LEFT JOIN c ON c.part_id = p.material_no
+  WHERE p.stock IS NOT NULL GROUP BY 1, 2
+)
+SELECT material_no, strftime(start, '%Y-%m') AS month, CAST(issued AS BIGINT) AS issued,
+       (opening + closing) / 2 AS average_stock,
+       CASE WHEN opening + closing > 0 THEN issued / ((opening + closing) / 2) END AS turnover
+FROM e
+"""
+
+
+def consolidate_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger with a row per posting key, by month; returns its rows."""
+    merged = L.consolidate_ledger(Tables(spark, root).ledger)
+    stored = merged.withColumn("month", month_key("moved_at"))
+    return materialize(stored, run_dir(spark, "consolidate_ledger"), partition_by=["month"]).drop("month")
+
+
+def broken_references_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return broken_references({name: getattr(t, name) for pair in REFERENCES.items() for name, _ in pair})
+
+
+def monthly_part_turnover_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return monthly_part_turnover(t.spare_parts, t.ledger)

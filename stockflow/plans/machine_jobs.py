@@ -77,3 +77,39 @@ def resolve_positions_job(spark: SparkSession, root: str) -> DataFrame:
         (F.col("kind") == "issue") & F.col("machine_name").isNotNull() & F.col("mc_pos").isNotNull()
     )
     return M.resolve_positions(picks, t.machines, t.machine_positions).select("request_id", "position_id")
+
+
+ISSUE_FORM_CHOICES_SQL = """
+WITH n AS (
+  SELECT id, group_mc_id, regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name FROM machines WHERE trim(name) <> ''
+),
+o AS (
+  SELECT DISTINCT group_mc_id AS machine_type_id, name FROM n
+  WHERE group_mc_id IN (SELECT id FROM machine_types) AND group_mc_id IN (SELECT id FROM machine_groups)
+),
+l AS (
+  SELECT DISTINCT lower(n.name) AS key, p.mc_pos FROM n JOIN machine_positions p ON p.mc_id = n.id WHERE p.mc_pos IS NOT NULL
+)
+SELECT machine_type_id, name AS machine_name, mc_pos AS position_label,
+       row_number() OVER (PARTITION BY machine_type_id ORDER BY name, mc_pos) AS choice_no
+FROM o LEFT JOIN l ON l.key = lower(o.name)
+"""
+
+MACHINE_ISSUE_COST_SQL = """
+WITH l AS (SELECT mc_pos, arg_min_null(mc_id, id) AS mc_id FROM machine_positions GROUP BY 1)
+SELECT m.id AS machine_id, CAST(year(s.date) AS INTEGER) AS year, CAST(sum(s.quantity) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(s.quantity * p.price), 0) AS DECIMAL(38,2)) AS value
+FROM stock_moves s JOIN spare_parts p ON p.material_no = s.part_id
+LEFT JOIN l ON l.mc_pos = s.mc_pos_id LEFT JOIN machines m ON m.id = l.mc_id
+WHERE s.im_ex_flag = 0 GROUP BY 1, 2
+"""
+
+
+def issue_form_choices_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return M.issue_form_choices(t.machine_types, t.machine_groups, t.machines, t.machine_positions)
+
+
+def machine_issue_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return M.machine_issue_cost(t.ledger, t.spare_parts, t.machines, t.machine_positions)

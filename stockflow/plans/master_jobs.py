@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import master_data as MD
-from stockflow.operators.posting import next_id_base
 from stockflow.plans.common import Tables, materialize, publish, run_dir, write_changes
-from stockflow.sources.tables import ledger_view, stored_ledger
+from stockflow.sources.tables import stored_ledger
 
 
 def _trim(col: str) -> str:
@@ -88,7 +87,7 @@ def register_parts(
     receipts as change sets of the part table and the ledger, committed together."""
     decisions = materialize(MD.register_parts(requests, parts, machine_types), f"{out}/decisions")
     write_changes(MD.registered_parts(decisions), out, "spare_parts")
-    receipts = MD.opening_receipts(decisions, next_id_base(ledger_view(stock_moves)))
+    receipts = MD.opening_receipts(decisions)
     write_changes(stored_ledger(receipts), out, "stock_moves")
     publish(spark, out, ["spare_parts", "stock_moves"])
     return decisions
@@ -122,10 +121,8 @@ def add_machines(
     """Decide new-machine forms; write one machine and one position per accepted
     form as change sets of both tables, committed together."""
     decisions = materialize(MD.add_machines(requests, groups), f"{out}/decisions")
-    machine_base = MD.id_base_above(machines, "id")
-    position_base = MD.id_base_above(positions, "id")
-    write_changes(MD.new_machine_rows(decisions, machine_base), out, "machines")
-    write_changes(MD.new_position_rows(decisions, machine_base, position_base), out, "machine_positions")
+    write_changes(MD.new_machine_rows(decisions), out, "machines")
+    write_changes(MD.new_position_rows(decisions), out, "machine_positions")
     publish(spark, out, ["machine_positions", "machines"])
     return decisions
 

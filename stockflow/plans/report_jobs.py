@@ -80,7 +80,7 @@ def receipt_report_export_job(spark: SparkSession, root: str) -> DataFrame:
     report = R.receipt_report(t.ledger, t.spare_parts, t.employees, *REPORT_MONTH, keyword=REPORT_KEYWORD)
     newest = [F.col("moved_at").desc(), F.col("movement_id").asc()]
     table = export_with_copy(
-        report, run_dir(spark, "receipt_report_export"), lambda df: R.report_layout(df.orderBy(*newest), "receipt")
+        report, run_dir(spark, "receipt_report_export"), lambda df: df.orderBy(*newest)
     )
     return table.orderBy(*newest)
 
@@ -92,4 +92,4 @@ def issue_report_export_job(spark: SparkSession, root: str) -> DataFrame:
     report = R.issue_report(
         t.ledger, t.spare_parts, t.employees, t.machine_groups, t.machines, year, month, REPORT_KEYWORD
     )
-    return export_with_copy(report, run_dir(spark, "issue_report_export"), lambda df: R.report_layout(df, "issue"))
+    return export_with_copy(report, run_dir(spark, "issue_report_export"))

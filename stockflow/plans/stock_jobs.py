@@ -152,6 +152,34 @@ QUALIFY stock > 0
 """
 
 
+SORT_STOCK_LIST_SQL = """
+SELECT p.material_no, row_number() OVER (ORDER BY p.description ASC NULLS FIRST, p.material_no) AS rank
+FROM spare_parts p JOIN machine_types t ON p.machine_type_id = t.id
+"""
+
+STOCK_AGE_BUCKETS_SQL = """
+WITH d AS (
+  SELECT stock, price, date_diff('day', CAST(import_date AS DATE),
+         CAST(coalesce(export_date, TIMESTAMP '2026-01-01 00:00:00') AS DATE)) AS days
+  FROM spare_parts
+)
+SELECT CASE WHEN days IS NULL THEN 'unknown' WHEN days < 0 THEN 'restocked' WHEN days <= 30 THEN '0-30'
+            WHEN days <= 90 THEN '31-90' WHEN days <= 365 THEN '91-365' ELSE 'over 365' END AS age_bucket,
+       count(*) AS part_count, CAST(coalesce(sum(stock), 0) AS BIGINT) AS stock,
+       CAST(coalesce(sum(stock * price), 0) AS DECIMAL(38,2)) AS value
+FROM d GROUP BY 1
+"""
+
+
+def sort_stock_list_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.sort_stock_list(t.spare_parts, t.machine_types)
+
+
+def stock_age_buckets_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_age_buckets(Tables(spark, root).spare_parts, AS_OF)
+
+
 def stock_view_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed parts with type name and storage days as of ``AS_OF``."""
     t = Tables(spark, root)

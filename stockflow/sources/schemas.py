@@ -67,6 +67,8 @@ STOCK_REQUESTS = _schema(
     ("is_foc", BooleanType()),
 )
 
+ISSUE_POSITIONS = _schema(("request_id", LongType()), ("position_id", LongType()))
+
 EMPLOYEES = _schema(
     ("employee_id", StringType()),
     ("name", StringType()),
@@ -145,6 +147,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "spare_parts": SPARE_PARTS,
     "stock_moves": STOCK_MOVES,
     "stock_requests": STOCK_REQUESTS,
+    "issue_positions": ISSUE_POSITIONS,
     "employees": EMPLOYEES,
     "machine_types": MACHINE_TYPES,
     "machine_groups": MACHINE_GROUPS,

@@ -12,6 +12,7 @@ TABLES = [
     "spare_parts",
     "stock_moves",
     "stock_requests",
+    "issue_positions",
     "employees",
     "machine_types",
     "machine_groups",

@@ -51,16 +51,3 @@ def test_run_query_binds_parameters(spark, small_root):
         spark, small_root, "SELECT count(*) AS n FROM stock_moves WHERE im_ex_flag = ? AND part_id = ?", [1, "1000000000"]
     )
     assert df.first()["n"] == positional.first()["n"] > 0
-
-
-def test_report_layout_headers(spark, scratch):
-    f = frames(spark)
-    receipts = reports.receipt_report(f["ledger"], f["spare_parts"], f["employees"], 2025, 1)
-    shown = reports.report_layout(receipts, "receipt")
-    assert shown.columns[0] == "Ngày nhập kho" and len(shown.columns) == 7
-    assert shown.first()[0] == "2025-01-10 08:00"
-    issues = reports.issue_report(f["ledger"], f["spare_parts"], f["employees"], f["machine_groups"], f["machines"])
-    shown = reports.report_layout(issues, "issue")
-    assert len(shown.columns) == 9 and shown.columns[4] == "Loại"
-    path = export_report(shown, f"{scratch}/issues")
-    assert spark.read.option("header", True).csv(path).columns == shown.columns

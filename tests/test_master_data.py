@@ -43,8 +43,8 @@ def test_register_parts(spark):
         8: ("accepted", 1, "Không có"),
         9: ("negative_amount", 1, "Không có"),
     }
-    receipts = MD.opening_receipts(decisions, 100).collect()
-    assert [(r["movement_id"], r["quantity"], r["reason"]) for r in receipts] == [(101, 4, "Thêm vật liệu mới")]
+    receipts = MD.opening_receipts(decisions).collect()
+    assert [(r["movement_id"], r["quantity"], r["reason"]) for r in receipts] == [(MD.FORM_ROW_IDS + 1, 4, "Thêm vật liệu mới")]
     new_parts = {r["material_no"]: r for r in MD.registered_parts(decisions).collect()}
     assert new_parts["N1"]["import_date"] == at(1)
 
@@ -115,11 +115,11 @@ def test_add_machines(spark):
         3: ("missing_field", "", 1, None, "P11"),
         4: ("missing_field", "Loom 9", 1, None, None),
     }
-    base = MD.id_base_above(f["machines"], "id")
-    machines = MD.new_machine_rows(decisions, base).collect()
-    positions = MD.new_position_rows(decisions, base, 100).collect()
+    base = MD.MACHINE_FORM_IDS
+    machines = MD.new_machine_rows(decisions).collect()
+    positions = MD.new_position_rows(decisions).collect()
     assert [(m["id"], m["name"]) for m in machines] == [(base + 1, "Loom 7")]
-    assert [(p["id"], p["mc_id"], p["mc_pos"]) for p in positions] == [(101, base + 1, "P9")]
+    assert [(p["id"], p["mc_id"], p["mc_pos"]) for p in positions] == [(base + 1, base + 1, "P9")]
 
 
 def test_change_sets_apply_by_key(spark, scratch):

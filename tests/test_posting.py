@@ -11,7 +11,7 @@ from stockflow.plans.commit import read_commit
 from tests.golden import GOLDEN_REQUESTS, frames, request, requests_frame, t
 from tests.model import model_post
 
-ID_BASE = 1000
+ID_BASE = P.REQUEST_ROW_IDS
 
 
 def post(spark, f, reqs, parts=None, ledger=None, order=None):
@@ -22,7 +22,6 @@ def post(spark, f, reqs, parts=None, ledger=None, order=None):
         f["machine_positions"],
         reqs,
         order or ["requested_at"],
-        ID_BASE,
     )
 
 
@@ -174,8 +173,12 @@ def test_closing_stock_reconciles(spark, scratch):
         spark, f["spare_parts"], f["ledger"], f["machines"], f["machine_positions"], reqs, out
     )
     closing = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)["spare_parts"]
-    rec = P.reconcile(f["spare_parts"], closing, statuses, reqs).collect()
-    assert rec and all(r["balanced"] for r in rec)
+    compare = lambda stored: P.reconcile(f["spare_parts"], stored, statuses, reqs, ["requested_at"]).collect()
+    rec = compare(closing)
+    assert len(rec) == closing.count() and all(r["balanced"] for r in rec)
+    for part in [r["material_no"] for r in rec]:
+        wrong = closing.withColumn("stock", F.when(F.col("material_no") == part, F.coalesce("stock", F.lit(0)) + 1).otherwise(F.col("stock")))
+        assert [r["material_no"] for r in compare(wrong) if not r["balanced"]] == [part]
 
 
 def test_rerun_applies_nothing_twice(spark, scratch):
@@ -211,3 +214,14 @@ def test_empty_and_all_invalid_batches_change_nothing(spark, scratch):
     ]
     tables = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)
     assert sorted(tuple(r) for r in tables["ledger"].collect()) == sorted(tuple(r) for r in f["ledger"].collect())
+
+
+def test_new_ledger_ids_never_repeat(spark):
+    f = frames(spark)
+    ledger = f["ledger"]
+    for run in (1, 2, 3):
+        at = t("2030-01-05 08:00") + dt.timedelta(days=40 * run)
+        changes = post(spark, f | {"ledger": ledger}, requests_frame(spark, [request(run, at, "receipt", "A", 1, price=Decimal("2.00"))]))["ledger_changes"]
+        ledger = P.apply_changes(ledger, changes, "movement_id").checkpoint()
+    ids = [r["movement_id"] for r in ledger.collect()]
+    assert len(set(ids)) == len(ids) == f["ledger"].count() + 3
