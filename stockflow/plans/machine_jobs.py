@@ -58,7 +58,7 @@ FROM r LEFT JOIN lk
 
 def machine_directory_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return M.machine_directory(t.machines, t.machine_groups, t.machine_positions, **DIRECTORY_FILTER)
+    return M.machine_directory(t.machines, t.machine_groups, t.machine_positions, **DIRECTORY_FILTER, limit=M.MACHINE_LIST_LIMIT)
 
 
 def part_machines_job(spark: SparkSession, root: str) -> DataFrame:
