@@ -73,7 +73,22 @@ def validate_requests(requests: DataFrame, machines: DataFrame, positions: DataF
     Adds ``status`` ('ok' or the first failure), ``position_id`` (lowest
     matching position, for issues) and ``post_reason`` ('FOC' for free issues).
     """
-    resolved = resolve_positions(requests, machines, positions)
+    return _checked(resolve_positions(requests, machines, positions), F.col("mc_pos").isNull())
+
+
+def validate_placed_requests(requests: DataFrame, placed: DataFrame, positions: DataFrame) -> DataFrame:
+    """The same checks for requests whose form sent the chosen position's id.
+
+    ``placed`` has (request_id, position_id).  An issue without a row there has no
+    position, and one whose id isn't a machine position has an unknown one.
+    """
+    sent = placed.groupBy("request_id").agg(F.min("position_id").alias("_sent"))
+    known = positions.select(F.col("id").alias("_sent"), F.col("id").alias("position_id"))
+    found = requests.join(sent.join(known, "_sent", "left"), "request_id", "left")
+    return _checked(found, F.col("_sent").isNull()).drop("_sent")
+
+
+def _checked(resolved: DataFrame, no_position: Column) -> DataFrame:
     is_receipt = F.col("kind") == RECEIPT_KIND
     is_issue = F.col("kind") == ISSUE_KIND
     position_id = F.when(is_issue, F.col("position_id"))
@@ -84,7 +99,7 @@ def validate_requests(requests: DataFrame, machines: DataFrame, positions: DataF
             is_issue & ~F.col("is_foc") & (F.col("reason").isNull() | (F.col("reason") == "")),
             F.lit(MISSING_REASON),
         )
-        .when(is_issue & F.col("mc_pos").isNull(), F.lit(MISSING_POSITION))
+        .when(is_issue & no_position, F.lit(MISSING_POSITION))
         .when(is_issue & position_id.isNull(), F.lit(UNKNOWN_POSITION))
         .otherwise(F.lit(VALID))
     )
@@ -497,9 +512,21 @@ def post_requests(
     the fold runs again for each consumer.  By default it is a checkpoint
     into the shared folder.
     """
+    validated = validate_requests(distinct_requests(requests), machines, positions)
+    return post_validated(parts, ledger, positions, validated, order, keep)
+
+
+def post_validated(
+    parts: DataFrame,
+    ledger: DataFrame,
+    positions: DataFrame,
+    validated: DataFrame,
+    order: list[str] | None = None,
+    keep=None,
+) -> dict[str, DataFrame]:
+    """:func:`post_requests` for requests that went through their form checks."""
     order = order or ["requested_at"]
     keep = keep or _checkpoint
-    validated = validate_requests(distinct_requests(requests), machines, positions)
     pre = F.when(F.col("status") != VALID, F.col("status"))
     carry = ["kind", "quantity", "is_foc", "price", "employee_id", "position_id", "post_reason", "requested_at"]
     carry += [c for c in order if c not in carry]
