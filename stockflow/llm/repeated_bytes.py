@@ -6,6 +6,10 @@ look.  The surroundings of the others are sorted column by column: each round
 puts one more byte in front of every row, which updates the order of the rows
 and the length that each has in common with the one before it.  Rows with enough
 in common hold the same string, and all but the earliest lose it.
+
+This is done inside each block of texts first.  A row that holds nothing new to
+its block is settled there, so a passage that very many texts share reaches the
+task of its anchor only about once for each block.
 """
 
 from __future__ import annotations
@@ -77,6 +81,32 @@ def later_strings(rows: np.ndarray, age: np.ndarray, low: np.ndarray, high: np.n
     return later
 
 
+def by_age(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for each row that grows with its text's id and its place in it; equal places have equal numbers."""
+    order = np.lexsort((starts, docs))
+    newer = (np.diff(docs[order]) != 0) | (np.diff(starts[order]) != 0)
+    age = np.empty(len(docs), np.int64)
+    age[order] = np.concatenate([[0], np.cumsum(newer)])
+    return age
+
+
+def settled(rows: np.ndarray, age: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
+    """Whether every string of a row also stands in an older row around the same gram.
+
+    The oldest row with a string is never settled, so the others can be left out
+    when rows are compared with those of other blocks.
+    """
+    side = length - GRAM
+    grams = np.ascontiguousarray(rows[:, side:length]).view(f"V{GRAM}").ravel()
+    _, at, n = np.unique(grams, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(n[at] > 1)
+    done = np.zeros(len(rows), bool)
+    if len(again):
+        later = later_strings(rows[again], age[again], low[again], high[again], length)
+        done[again] = later.sum(axis=1) == high[again].astype(int) - low[again] - length + 1
+    return done
+
+
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """What is left of each text without strings of ``length`` bytes that start earlier.
 
@@ -139,32 +169,36 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
         return pa.table({"part": own.column("part"), "block": own.column("block"), "places": pa.array(places, pa.binary())})
 
     def surroundings(key, texts, found):
+        block = key[0].as_py()
         ids, starts, ends, data = joined(texts)
         padded = np.concatenate([np.zeros(side, np.uint8), data, np.zeros(side, np.uint8)])
-        rows = {c: [] for c in ("part", "block", "places", "docs", "starts", "low", "high", "rows")}
-        for part, places in zip(found.column("part").to_pylist(), found.column("places").to_pylist()):
-            at = np.frombuffer(places, np.uint32).astype(np.int64)
-            if len(at):
-                doc = np.searchsorted(ends, at, side="right")
-                first = at - side
-                rows["part"].append(part)
-                rows["block"].append(key[0].as_py())
-                rows["places"].append(places)
-                rows["docs"].append(ids[doc].tobytes())
-                rows["starts"].append((first - starts[doc]).tobytes())
-                rows["low"].append(np.maximum(starts[doc] - first, 0).astype(np.uint8).tobytes())
-                rows["high"].append(np.minimum(ends[doc] - first, length + side).astype(np.uint8).tobytes())
-                rows["rows"].append(np.lib.stride_tricks.sliding_window_view(padded, length + side)[at].tobytes())
-        return pa.table({c: pa.array(v, pa.int64() if c in ("part", "block") else pa.binary()) for c, v in rows.items()})
+        places = [np.frombuffer(p, np.uint32) for p in found.column("places").to_pylist()]
+        part = np.repeat(found.column("part").to_numpy(), [len(p) for p in places])
+        at = np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int64)
+        doc = np.searchsorted(ends, at, side="right")
+        first = at - side
+        low = np.maximum(starts[doc] - first, 0).astype(np.uint8)
+        high = np.minimum(ends[doc] - first, length + side).astype(np.uint8)
+        around = np.lib.stride_tricks.sliding_window_view(padded, length + side)[at] if len(at) else np.zeros((0, length + side), np.uint8)
+        own, begin = ids[doc], first - starts[doc]
+        done = settled(around, by_age(own, begin), low, high, length) if len(at) else np.zeros(0, bool)
+        # Settled rows go to a group of their block's own, which hands them on.
+        part = np.where(done, -1 - block, part)
+        order = np.argsort(part, kind="stable")
+        cuts = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+        columns = {"places": at.astype(np.uint32), "docs": own, "starts": begin, "low": low, "high": high, "rows": around}
+        sent = {c: pa.array([b"" if part[x[0]] < 0 and c in ("docs", "starts", "rows") else v[x].tobytes() for x in cuts], pa.binary()) for c, v in columns.items()}
+        return pa.table({"part": pa.array([int(part[x[0]]) for x in cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()), **sent})
 
     def compared(key, own):
         read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in own.column(c).to_pylist()])
-        docs, starts = read("docs", np.int64), read("starts", np.int64)
-        order = np.lexsort((starts, docs))
-        newer = (np.diff(docs[order]) != 0) | (np.diff(starts[order]) != 0)
-        age = np.empty(len(docs), np.int64)
-        age[order] = np.concatenate([[0], np.cumsum(newer)])
-        later = later_strings(read("rows", np.uint8).reshape(len(docs), -1), age, read("low", np.uint8), read("high", np.uint8), length)
+        low, high = read("low", np.uint8), read("high", np.uint8)
+        if key[0].as_py() < 0:
+            column = np.arange(side + 1)
+            later = (low[:, None] <= column) & (column + length <= high[:, None])
+        else:
+            rows = read("rows", np.uint8).reshape(len(low), -1)
+            later = later_strings(rows, by_age(read("docs", np.int64), read("starts", np.int64)), low, high, length)
         places, bits, begin = [], [], 0
         for p in own.column("places").to_pylist():
             mine = later[begin : begin + len(p) // 4]

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from stockflow.llm import repeated_bytes
 
 
@@ -36,5 +38,16 @@ def test_equals_plain_version(spark, monkeypatch):
     assert found == want and sum(r[1] > 0 for r in want.values()) > 30
 
 
+def test_copies_in_a_block_are_settled_but_for_the_oldest():
+    rng = np.random.default_rng(3)
+    rows = np.repeat(rng.integers(1, 255, (1, 168), np.uint8), 50, axis=0)
+    rows[7, 0] = 0
+    low, high = np.zeros(50, np.uint8), np.full(50, 168, np.uint8)
+    age = rng.permutation(50)
+    left = ~repeated_bytes.settled(rows, age, low, high, 100)
+    others = np.delete(np.arange(50), 7)
+    assert set(np.flatnonzero(left)) == {7, others[age[others].argmin()]}
+
+
 def test_empty_table(spark):
     assert repeated_bytes.cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
