@@ -23,6 +23,11 @@ def month_key(col: Column | str) -> Column:
     return F.date_format(c, MONTH_KEY_FORMAT)
 
 
+def month_start(col: Column | str) -> Column:
+    """First day of the month: a key that is cheaper to group many rows by than its text."""
+    return F.trunc(F.to_date(col), "MM")
+
+
 def minute_text(col: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM' on a 24-hour clock; seconds are dropped."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.calendar import in_month, in_month_range, month_key, with_calendar
+from stockflow.functions.calendar import in_month, in_month_range, month_key, month_start, with_calendar
 from stockflow.functions.money import VALUE_TYPE, line_value, zero_sum
 
 RECEIPT = 1
@@ -54,15 +54,16 @@ def priced_movements(ledger: DataFrame, parts: DataFrame) -> DataFrame:
 def monthly_quantity(ledger: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Quantity per 'YYYY-MM' month and direction, orphans included."""
     moves = ledger.where(F.col("direction").isin(RECEIPT, ISSUE) & in_month_range("moved_at", start, end))
-    return moves.groupBy(month_key("moved_at").alias("month"), "direction").agg(
+    sums = moves.groupBy(month_start("moved_at").alias("month"), "direction").agg(
         F.sum("quantity").cast("bigint").alias("quantity")
     )
+    return sums.withColumn("month", month_key("month"))
 
 
 def part_month_quantities(ledger: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Quantity per part, month and direction: the ledger reduced before any join."""
+    """Quantity per part, month (its first day) and direction: the ledger reduced before any join."""
     moves = ledger.where(F.col("direction").isin(RECEIPT, ISSUE) & in_month_range("moved_at", start, end))
-    return moves.groupBy("material_no", month_key("moved_at").alias("month"), "direction").agg(
+    return moves.groupBy("material_no", month_start("moved_at").alias("month"), "direction").agg(
         F.sum("quantity").alias("quantity")
     )
 
@@ -72,9 +73,10 @@ def monthly_value(
 ) -> DataFrame:
     """Value at current prices per month and direction, over known parts only."""
     reduced = part_month_quantities(ledger, start, end).join(_part_prices(parts), "material_no", "inner")
-    return reduced.groupBy("month", "direction").agg(
+    sums = reduced.groupBy("month", "direction").agg(
         zero_sum(line_value("quantity", "price"), VALUE_TYPE).alias("value")
     )
+    return sums.withColumn("month", month_key("month"))
 
 
 def monthly_series(
@@ -87,10 +89,11 @@ def monthly_series(
     """
     reduced = part_month_quantities(ledger, start, end)
     priced = reduced.join(_part_prices(parts), "material_no", "left")
-    return priced.groupBy("month", "direction").agg(
+    sums = priced.groupBy("month", "direction").agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
         zero_sum(line_value("quantity", "price"), VALUE_TYPE).alias("value"),
     )
+    return sums.withColumn("month", month_key("month"))
 
 
 def month_spine(ledger: DataFrame) -> DataFrame:

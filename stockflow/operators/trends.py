@@ -11,16 +11,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.calendar import month_key, ts
+from stockflow.functions.calendar import month_key, month_start, ts
 from stockflow.functions.money import zero_sum
 from stockflow.operators.ledger import ISSUE, RECEIPT
 from stockflow.operators.posting import FOC_REASON, ISSUE_KIND, RECEIPT_KIND
 
 
-def _month(column: str) -> Column:
-    return F.trunc(F.to_date(column), "MM")
-
-
 def _months(first: dt.datetime | None, last: dt.datetime | None) -> Column:
     """The first day of every month from ``first`` to ``last``; none if there is no time."""
     if first is None:
@@ -39,7 +35,7 @@ def _monthly_changes(ledger: DataFrame) -> DataFrame:
         F.when(F.col("direction") == RECEIPT, F.col("quantity"))
         .when(is_issue & ~F.col("reason").eqNullSafe(FOC_REASON), -F.col("quantity"))
     )
-    return ledger.where("moved_at is not null").groupBy("material_no", _month("moved_at").alias("start")).agg(
+    return ledger.where("moved_at is not null").groupBy("material_no", month_start("moved_at").alias("start")).agg(
         zero_sum(F.when(is_issue, F.col("quantity"))).alias("issued"), zero_sum(change).alias("change")
     )
 
@@ -80,7 +76,7 @@ def shortage_history(parts: DataFrame, ledger: DataFrame, requests: DataFrame, a
         F.when(F.col("kind") == RECEIPT_KIND, F.col("quantity"))
         .when((F.col("kind") == ISSUE_KIND) & ~F.col("is_foc"), -F.col("quantity"))
     )
-    posted = accepted.groupBy("material_no", _month("requested_at").alias("start")).agg(zero_sum(quantity).alias("change"))
+    posted = accepted.groupBy("material_no", month_start("requested_at").alias("start")).agg(zero_sum(quantity).alias("change"))
     none = F.lit(0).cast("bigint")
     # Today's stock holds the ledger's changes already, but not those of the requests.
     changes = (
