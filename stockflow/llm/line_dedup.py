@@ -55,8 +55,8 @@ def repeated_ranges(windows: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines of repeated windows, and their number as ``removed_lines``.
 
-    "Earlier" means a smaller id, or an earlier line of the same text.  White
-    space around a line doesn't count.  Texts of fewer than three lines, null
+    "Earlier" means a smaller id, or an earlier line of the same text.  Blanks
+    around a line don't count.  Texts of fewer than three lines, null
     texts and rows with a null id stay as they are; rows that share an id count
     as one document.  A text may end up empty; no row is dropped.  A column
     named ``removed_lines`` is replaced.
