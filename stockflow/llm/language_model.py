@@ -6,8 +6,9 @@ table that its hash belongs to.  The parts add the numbers up and send them
 back in the same order, so a block can score its texts without the keys.
 However frequent a word is, it takes one entry for each block.
 
-A pair that the collection has often enough scores by its share of the first
-word's occurrences, another one by a discounted share of the second word.
+A pair that the collection has scores by its share of the first word's
+occurrences, another one by a discounted share of the second word.  The texts
+that are scored are counted too, so each of their pairs has a count.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 from stockflow.llm.text_blocks import STEP, Words, blocks, mix
 
 BACKOFF = 0.4
-#: Pairs that occur less often than this aren't in the count table.
-LEAST_PAIRS = 2
 BLOCK_CHARS = 1 << 22
 #: Bytes of text for each part of the count table.
 PART_BYTES = 1 << 23
@@ -70,7 +69,7 @@ class Grams:
         """The score of each word, from the collection's count of each key."""
         word, pair = counts[self.word], counts[self.pair]
         before = np.where(self.opens, counts[1], np.roll(word, 1))
-        return np.where(pair >= LEAST_PAIRS, np.log(pair / before), np.log(BACKOFF * word / max(1, counts[0])))
+        return np.where(pair > 0, np.log(pair / before), np.log(BACKOFF * word / max(1, counts[0])))
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -13,7 +13,7 @@ def plain(texts):
     one[None] = sum(len(t) > 1 for t in words)
     two = Counter(p for t in words for p in zip(t, t[1:]))
     total = sum(len(t) - 1 for t in words)
-    value = lambda a, b: log(two[a, b] / one[a]) if two[a, b] >= 2 else log(0.4 * one[b] / total)
+    value = lambda a, b: log(two[a, b] / one[a]) if two[a, b] else log(0.4 * one[b] / total)
     return [(len(t) - 1, sum(value(a, b) for a, b in zip(t, t[1:]))) for t in words]
 
 
@@ -32,5 +32,10 @@ def test_equals_plain_counts(spark, monkeypatch):
         assert (found[i].mean_log_score is None) == (n == 0)
 
 
+def test_pairs_seen_once_score_by_their_count(spark):
+    rows = spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string")
+    assert all(isclose(r.log_score, log(1 / 2) + log(2 / 2), abs_tol=1e-9) for r in language_model.score_texts(rows).collect())
+
+
 def test_empty_table(spark):
     assert language_model.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
