@@ -2,7 +2,9 @@
 
 Every three consecutive lines form a window.  A window that occurs more than
 once keeps its first occurrence; the lines that later occurrences cover are
-merged into ranges and cut out.  Everything is DataFrame expressions.
+merged into ranges and cut out.  A text of fewer lines is one window with marks
+behind its end, so it only equals another whole text.  Everything is DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ WINDOW = 3
 
 def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc, line, a, b): the position and 128-bit hash of each window that isn't all blank."""
-    blank = F.xxhash64(F.lit(""))
-    hashed = docs.where(F.col(doc_id).isNotNull() & (F.instr(text, "\n") > 0)).select(
-        F.col(doc_id).alias("doc"), F.transform(F.split(text, "\n"), lambda x: F.xxhash64(F.trim(x))).alias("h")
-    )
+    # No line holds a line break, so none has the hash of the end mark.
+    blank, end = F.xxhash64(F.lit("")), F.xxhash64(F.lit("\n"))
+    lines = F.transform(F.split(text, "\n"), lambda x: F.xxhash64(F.trim(x)))
+    hashed = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("doc"), lines.alias("h"))
+    hashed = hashed.select("doc", F.concat("h", F.array_repeat(end, WINDOW - F.size("h"))).alias("h"))
     places = F.sequence(F.lit(0), F.size("h") - WINDOW)
 
     def window(i: Column) -> Column:
@@ -29,10 +32,10 @@ def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             i.alias("line"),
             F.xxhash64(x, y, z).alias("a"),
             F.xxhash64(z, y, x).alias("b"),
-            ((x == blank) & (y == blank) & (z == blank)).alias("blank"),
+            ((x == blank) & y.isin(blank, end) & z.isin(blank, end)).alias("blank"),
         )
 
-    return hashed.where(F.size("h") >= WINDOW).select("doc", F.inline(F.transform(places, window))).where("not blank").drop("blank")
+    return hashed.select("doc", F.inline(F.transform(places, window))).where("not blank").drop("blank")
 
 
 def repeated_ranges(windows: DataFrame) -> DataFrame:
@@ -56,18 +59,22 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``docs`` without the lines of repeated windows, and their number as ``removed_lines``.
 
     "Earlier" means a smaller id, or an earlier line of the same text.  Blanks
-    around a line don't count.  Texts of fewer than three lines, null
-    texts and rows with a null id stay as they are; rows that share an id count
-    as one document.  A text may end up empty; no row is dropped.  A column
+    around a line don't count.  Texts of fewer than three lines go if an earlier
+    text has the same lines and no others.  A repeated line stays where its
+    neighbours differ.  Null texts and rows with a null id stay as they are; rows
+    that share an id count as one document.  A text may end up empty; no row is dropped.  A column
     named ``removed_lines`` is replaced.
     """
     key, ranges = fresh(docs, "cut_doc"), fresh(docs, "cut_ranges")
     cuts = repeated_ranges(line_windows(docs, doc_id, text)).toDF(key, ranges)
-    lines = F.split(text, "\n")
-    opens = F.concat(F.array(F.lit(0)), F.col(ranges)["to"])
+    # By its table, as a bare name inside a lambda reads the text that this call writes.
+    lines = F.split(docs[text], "\n")
+    # The window of a short text reaches beyond its last line.
+    inside = lambda end: F.least(end, F.size(lines))
+    opens = F.concat(F.array(F.lit(0)), F.transform(F.col(ranges)["to"], inside))
     closes = F.concat(F.col(ranges)["from"], F.array(F.size(lines)))
     kept = F.flatten(F.zip_with(opens, closes, lambda a, b: F.slice(lines, a + 1, b - a)))
-    removed = F.aggregate(ranges, F.lit(0), lambda n, r: n + r["to"] - r["from"])
+    removed = F.aggregate(ranges, F.lit(0), lambda n, r: n + inside(r["to"]) - r["from"])
     return (
         docs.join(cuts, docs[doc_id] == cuts[key], "left")
         .withColumns(

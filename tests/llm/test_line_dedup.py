@@ -10,6 +10,10 @@ def plain(docs):
     for doc, text in sorted((d for d in docs if d[0] is not None), key=lambda d: d[0]):
         lines = (text or "").split("\n")
         drop = set()
+        if len(lines) < 3:
+            whole = tuple(x.strip(" ") for x in lines)
+            if any(whole) and seen.setdefault(whole, doc) != doc:
+                drop = set(range(len(lines)))
         for i in range(len(lines) - 2):
             window = tuple(x.strip(" ") for x in lines[i : i + 3])
             if any(window) and seen.setdefault(window, (doc, i)) != (doc, i):
@@ -29,5 +33,12 @@ def test_equals_plain_version(spark):
     assert sum(r.removed_lines for r in found) > 100
 
 
+def test_whole_short_texts(spark):
+    texts = ["one line", "a\nb", " one line", "a\nb ", "b\na", "a", "a\nb\nc", " \n", "", " \n", ""]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in found] == [0, 0, 1, 2, 0, 0, 0, 0, 0, 0, 0]
+    assert [r.text for r in found] == [*texts[:2], "", "", *texts[4:]]
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
