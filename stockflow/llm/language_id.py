@@ -65,15 +65,20 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(found)[order], np.concatenate([[0], np.cumsum(sizes)[:-1]]), script
 
 
-def word_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
-    """Score by word and language: 0 for the best, down to minus ``WORD_LIMIT``; lower in a foreign script."""
+def word_scores(model: LanguageModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(scores, known) of words.
+
+    The score by word and language is 0 for the best, down to minus
+    ``WORD_LIMIT``, and lower in a foreign script.  A word is known if any
+    language uses its script; others score 0 for all.
+    """
     grams, first, script = word_grams(words)
     scores = np.add.reduceat(model.grams[grams], first, axis=0)
     written = model.written[script]
     known = written.any(axis=1, keepdims=True)
     scores = np.where(written | ~known, scores, -np.inf)
     scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -WORD_LIMIT)
-    return np.where(written | ~known, scores, -2 * WORD_LIMIT) * known
+    return np.where(written | ~known, scores, -2 * WORD_LIMIT) * known, known[:, 0]
 
 
 def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
@@ -109,7 +114,7 @@ def label_block(model: LanguageModel, texts: list[str], penalty: float) -> tuple
         return languages, share.tolist(), spans
     index: dict[str, int] = {}
     words = np.fromiter((index.setdefault(w, len(index)) for f in found for w in f), np.int64, sizes.sum())
-    by_word = word_scores(model, list(index))
+    by_word, known = word_scores(model, list(index))
     letters = np.array([len(w) for w in index])[words]
     scores, doc = by_word[words], np.repeat(np.arange(len(texts)), sizes)
     # A path has no reason to change language where the same one stays best, so such words are one step.
@@ -117,9 +122,9 @@ def label_block(model: LanguageModel, texts: list[str], penalty: float) -> tuple
     step = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (doc[1:] != doc[:-1])]))
     path = best_paths(np.add.reduceat(scores, step, axis=0), np.bincount(doc[step], minlength=len(texts)), penalty)
     weight = np.zeros((len(texts), len(model.languages)))
-    np.add.at(weight, (doc[step], path), np.add.reduceat(letters, step))
+    np.add.at(weight, (doc[step], path), np.add.reduceat(letters * known[words], step))
     top = weight.argmax(axis=1)
-    share = weight.max(axis=1) / np.maximum(weight.sum(axis=1), 1)
+    share = weight.max(axis=1) / np.maximum(np.bincount(doc, letters, minlength=len(texts)), 1)
     turn = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (doc[step][1:] != doc[step][:-1])]))
     begin = np.cumsum(sizes) - sizes
     at = step[turn]
@@ -165,8 +170,9 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
     """The language of every row's text.
 
     Returns ``doc_id``, ``lang_pred`` (the language that most letters are in),
-    ``score`` (their share) and ``spans`` (first word, number of words,
-    language).  A text that is null or has no letter is ``und`` with score 0, as
+    ``score`` (their share of all letters) and ``spans`` (first word, number of
+    words, language).  Letters of a script that no learned language uses are in
+    none, so a text of only such letters has score 0.  A text that is null or has no letter is ``und`` with score 0, as
     is every text if the model has seen no language.  Rows keep their number.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)

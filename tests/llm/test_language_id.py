@@ -29,7 +29,8 @@ def test_spans_scripts_and_odd_rows(spark):
     assert by_id[1][1] == "ru"
     assert by_id[2][1] == "en" and [(s.words, s.lang) for s in by_id[2][3]] == [(12, "fr"), (24, "en")]
     assert [by_id[i][1:] for i in (3, 4, 5)] == [("und", 0.0, [])] * 3
-    assert by_id[6][1] in model.languages
+    assert by_id[6][1] in model.languages and by_id[6][2] == 0
+    assert language_id.label_block(model, ["the dog ΑΒΓΔΕΖ", "ΑΒΓ кошка"], 10.0)[:2] == (["en", "ru"], [0.5, 5 / 8])
 
 
 def test_no_labels(spark):
