@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontaminate, language_id, language_model, line_dedup, neighbours, pieces, repeated_bytes, simhash, warc
+from stockflow.llm import decontaminate, language_id, language_model, line_dedup, neighbours, phrases, pieces, repeated_bytes, simhash, warc
 from stockflow.session import new_run_dir
 
 
@@ -66,3 +66,8 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
     """What remains of each document without strings of 100 bytes that start earlier."""
     return repeated_bytes.cut_repeats(table(spark, root, "documents"), length=100).drop("kept")
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, root, "documents"))
