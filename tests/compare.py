@@ -5,30 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = [
-    "spare_parts",
-    "stock_moves",
-    "stock_requests",
-    "issue_positions",
-    "employees",
-    "machine_types",
-    "machine_groups",
-    "machines",
-    "machine_positions",
-    "part_requests",
-    "staff_requests",
-    "machine_requests",
-    "part_searches",
-]
-
 
 def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of every table in the folder."""
     con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    for path in Path(root).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
