@@ -14,6 +14,7 @@ A last scan counts all that were found by their words.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,11 @@ def slot_shift(slots: np.ndarray) -> np.uint64:
     return np.uint64(65 - len(slots).bit_length())
 
 
+def unpacked(packed: bytes) -> np.ndarray:
+    """The slots, which travel compressed, as most of them are empty."""
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 class Words:
     """The words of texts of one language, with their hashes; ``joined`` says which stand in one piece with the next."""
 
@@ -101,11 +107,12 @@ def count_phrases(docs: DataFrame, threshold: int, longest: int, shards: int, la
     source.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{out}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{out}/texts")
 
-    def scan(shared, now: int):
+    def scan(packed: bytes, now: int):
         def counted(batches):
+            slots = unpacked(packed)
             for _, words in by_language(batches):
                 keys = []
-                for length, _, hashes, since in words.phrases(shared.value, longest):
+                for length, _, hashes, since in words.phrases(slots, longest):
                     # Words count from the first scan on; everything counts for one round of the shards.
                     due = since.astype(int) + shards > now
                     label = length + (since[due].astype(np.uint64) << np.uint64(LENGTH_BITS))
@@ -120,8 +127,7 @@ def count_phrases(docs: DataFrame, threshold: int, longest: int, shards: int, la
     since = F.shiftright("key", LENGTH_BITS).bitwiseAND((1 << SINCE_BITS) - 1)
     now, opened, unfinished = 0, 0, None
     while now < opened + shards:
-        shared = spark.sparkContext.broadcast(slots)
-        found = scan(shared, now)
+        found = scan(zlib.compress(slots, 1), now)
         if unfinished is not None:
             found = found.union(unfinished)
         found.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{out}/counts-{now}")
@@ -135,15 +141,15 @@ def count_phrases(docs: DataFrame, threshold: int, longest: int, shards: int, la
         if (reached.column("length").to_numpy()[new] < longest).any():
             opened = now
         unfinished = counts.where(since + shards > now)
-        shared.unpersist()
 
-    shared = spark.sparkContext.broadcast(slots)
+    packed = zlib.compress(slots, 1)
 
     def spelled(batches):
+        slots = unpacked(packed)
         for language, words in by_language(batches):
             rows = [(b"", 0, len(words.hash))]
-            for size, first, hashes, _ in words.phrases(shared.value, longest):
-                often = np.flatnonzero(shared.value[hashes >> slot_shift(shared.value)] < NEVER)
+            for size, first, hashes, _ in words.phrases(slots, longest):
+                often = np.flatnonzero(slots[hashes >> slot_shift(slots)] < NEVER)
                 _, at, n = np.unique(hashes[often], return_index=True, return_counts=True)
                 rows += [(words.text(i, size), size, k) for i, k in zip(first[often[at]].tolist(), n.tolist())]
             phrase, size, n = zip(*rows)
