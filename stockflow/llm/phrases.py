@@ -77,9 +77,11 @@ class Words:
             known = since < NEVER
             first = np.flatnonzero(known[:-1] & known[1:] & joined)
             found = mix(hashes[first] * STEP + self.hash[first + length - 1])
-            yield length, first, found, np.maximum(since[first], since[first + 1])
+            counts_since = np.maximum(since[first], since[first + 1])
+            yield length, first, found, counts_since
             hashes, since = np.zeros(len(since) - 1, np.uint64), np.full(len(since) - 1, NEVER, np.uint8)
-            hashes[first], since[first] = found, slots[found >> shift]
+            # Another phrase may have marked the slot before this one was counted at all.
+            hashes[first], since[first] = found, np.maximum(slots[found >> shift], counts_since)
             joined = joined[1:]
 
     def text(self, first: int, length: int) -> bytes:

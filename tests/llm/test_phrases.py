@@ -55,9 +55,9 @@ def test_phrases_that_only_the_last_shard_makes_frequent(spark):
     assert found(spark, docs, threshold=8) == []
 
 
-def test_crowded_slots_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(P, "SLOT_BITS", 3)
-    docs = [("en", " ".join(random.Random(i % 9).choices("abcdefghijk", k=8))) for i in range(40)]
+def test_phrases_that_share_slots(spark, monkeypatch):
+    monkeypatch.setattr(P, "SLOT_BITS", 7)
+    docs = [("en", f"{i}a {i}b {i}c {i}d {i}e " * 6) for i in range(8)] + [("en", f"word{i}") for i in range(30)]
     assert found(spark, docs, threshold=6) == expected(docs, 6)
 
 
