@@ -1,8 +1,11 @@
 """Encode texts into the pieces of a SentencePiece vocabulary, and decode them.
 
-An Aho-Corasick automaton over the pieces reads a text once.  At each position
-its output links give every piece that ends there, and each of them may improve
-the best score of that position.  Characters without a piece become bytes.
+The vocabulary is one of merges: its tokenizer joins neighbouring characters and
+pieces, best score first, until no two form a piece.  The same pieces are found in
+one pass here.  An Aho-Corasick automaton over the pieces reads a text once, and
+its output links give every piece that ends at a position.  The one that merging
+would leave there is the one that it would not join, in part or whole, with the
+piece before it.  Characters without a piece become bytes.
 """
 
 from __future__ import annotations
@@ -20,11 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from stockflow.llm.text_blocks import blocks
 
 SPACE = "▁"
-#: Pieces that a vocabulary lists but never wants to be chosen have scores below this.
-NEVER = -1e8
-#: How much worse than the worst piece a character without a piece is.
-UNKNOWN_PENALTY = 10.0
-#: Parts of texts whose pieces a task remembers.
+#: Parts of texts, and pairs of pieces, that a task remembers.
 REMEMBERED = 1 << 18
 
 
@@ -42,10 +41,10 @@ class Vocabulary(dict):
         usual = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.automaton = ahocorasick.Automaton()
         for i in usual:
-            self.automaton.add_word(self.text[i], (i, len(self.text[i]), model.get_score(i)))
+            self.automaton.add_word(self.text[i], (i, len(self.text[i])))
         self.automaton.make_automaton()
-        self.single = {self.text[i] for i in usual if len(self.text[i]) == 1}
-        self.unknown = min([s for i in usual if (s := model.get_score(i)) > NEVER], default=0.0) - UNKNOWN_PENALTY
+        self.score = {self.text[i]: model.get_score(i) for i in usual}
+        self.apart: dict[int, bool] = {}
         own_bytes = {i: bytes([b]) for b, i in self.bytes.items()}
         hidden = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
         self.raw = [own_bytes.get(i, b"" if i in hidden else self.text[i].replace(SPACE, " ").encode()) for i in ids]
@@ -64,26 +63,41 @@ class Vocabulary(dict):
         self[part] = ids = np.array(found, np.int32).tobytes()
         return ids
 
+    def stays_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of two pieces gives these two again."""
+        signs, border = [*self.text[left], *self.text[right]], len(self.text[left])
+        ends = list(range(1, len(signs) + 1))
+        while True:
+            scores = [self.score.get(a + b, -np.inf) for a, b in zip(signs, signs[1:])]
+            best = max(scores, default=-np.inf)
+            if best == -np.inf:
+                return True
+            at = scores.index(best)
+            if ends[at] == border:
+                return False
+            signs[at : at + 2] = [signs[at] + signs[at + 1]]
+            del ends[at]
+
     def best_pieces(self, text: str) -> list[int]:
-        """The pieces with the highest total score; of equal ones, that with the longer last piece."""
-        best, back = [0.0] + [-np.inf] * len(text), [(-1, 1)] * (len(text) + 1)
-        settled = 0
-
-        def settle(until: int) -> None:
-            nonlocal settled
-            while settled < until:
-                settled += 1
-                if text[settled - 1] not in self.single and best[settled - 1] + self.unknown > best[settled]:
-                    best[settled], back[settled] = best[settled - 1] + self.unknown, (-1, 1)
-
-        for end, (piece, length, score) in self.automaton.iter(text):
-            settle(end)
-            if (total := best[end + 1 - length] + score) > best[end + 1]:
-                best[end + 1], back[end + 1] = total, (piece, length)
-        settle(len(text))
+        """The pieces that merging leaves of a text without spaces."""
+        # The last piece of each beginning of the text, and its length; -1 is a character without a piece.
+        last = [(-1, 0)] + [(-1, 1)] * len(text)
+        for end, (piece, length) in self.automaton.iter(text):
+            if last[end + 1][0] < 0:
+                before = last[end + 1 - length][0]
+                if before >= 0:
+                    pair = before << 32 | piece
+                    apart = self.apart.get(pair)
+                    if apart is None:
+                        if len(self.apart) >= REMEMBERED:
+                            self.apart.clear()
+                        apart = self.apart[pair] = self.stays_apart(before, piece)
+                    if not apart:
+                        continue
+                last[end + 1] = piece, length
         found, at = [], len(text)
         while at:
-            piece, length = back[at]
+            piece, length = last[at]
             found += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[at - 1].encode("utf-8", "replace"))]
             at -= length
         return found[::-1]

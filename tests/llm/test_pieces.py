@@ -1,42 +1,36 @@
-"""Round trips, and chosen pieces against a plain search over all positions."""
+"""Round trips, and ids against those of the tokenizer's own library."""
 
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from stockflow.llm import pieces
 
+MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = ["", " ", "  two  spaces ", "line\nend\n\n", "\n x", "tab\tand  ", "▁ sign ▁▁", "日本語 🙂 \x00", "é", "</s> <s> <0x41>", "a" * 500]
 
 
 @pytest.fixture(scope="module")
 def known():
-    return pieces.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.Vocabulary(MODEL)
 
 
-def plain_score(known, text):
-    """The best total score of a text over all ways to cut it."""
-    scores = {word: value[2] for word, value in known.automaton.items()}
-    best = [0.0]
-    for end in range(1, len(text) + 1):
-        ways = [best[a] + scores[text[a:end]] for a in range(max(0, end - 20), end) if text[a:end] in scores]
-        best.append(max(ways + ([] if text[end - 1] in scores else [best[end - 1] + known.unknown])))
-    return best[-1]
-
-
-def test_best_score_over_the_whole_text(known):
+def test_ids_are_those_of_the_tokenizer(known, data_dir):
+    """Except for the sign that stands for a space, which a text of its own keeps as bytes."""
+    model = SentencePieceProcessor(model_file=MODEL)
     rng = random.Random(8)
-    for _ in range(60):
-        text = " ".join("".join(rng.choices("abtheionré", k=rng.randint(1, 9))) for _ in range(6)) + rng.choice(["", "  x", " ."])
-        scores = {value[0]: value[2] for _, value in known.automaton.items()}
-        assert sum(scores[i] for i in known.encode(text).tolist()) == pytest.approx(plain_score(known, " ".join(["", text]).replace(" ", pieces.SPACE)))
+    texts = [t for t in ODD if pieces.SPACE not in t] + ["".join(rng.choices("abtheionré  .\n", k=60)) for _ in range(300)]
+    texts += [t for t in pq.read_table(f"{data_dir}/sf0.001/documents.parquet")["text"].to_pylist() if t]
+    assert [known.encode(t).tolist() for t in texts] == model.encode(texts)
 
 
 def test_round_trip(spark, known):
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [(i, t, 1) for i, t in enumerate([*ODD, None, ODD[3]])]
-    encoded = pieces.encode(spark.createDataFrame(rows, "doc_id long, text string, pieces int"), model)
+    encoded = pieces.encode(spark.createDataFrame(rows, "doc_id long, text string, pieces int"), MODEL)
     assert {r.doc_id: (r.restored, r.n_pieces is None) for r in encoded.collect()} == {i: (None if t is None else True, t is None) for i, t, _ in rows}
-    assert dict(map(tuple, pieces.decode(encoded, model).collect())) == {i: t for i, t, _ in rows}
+    assert dict(map(tuple, pieces.decode(encoded, MODEL).collect())) == {i: t for i, t, _ in rows}
     assert known.encode("").tolist() == []
+    assert pieces.encode(encoded.where("false").selectExpr("doc_id", "'' as text"), MODEL).count() == 0
