@@ -1,9 +1,10 @@
 """Monthly closing: new parts and stock requests, one calendar month at a time.
 
-A month's run starts from the tables that the month before left.  It writes the
-part table and its own month of the ledger, and commits both together.  Ledger
-rows only merge within a month, so other months are never rewritten.  A closing
-that was stopped goes on after the last committed month.
+The inputs are split by month first, so each month reads its own part of them.  It
+starts from the tables that the month before left, writes the part table and its
+own month of the ledger, and commits both together.  Ledger rows only merge within
+a month, so other months are never rewritten.  A closing that was stopped goes on
+after the last committed month.
 """
 
 from __future__ import annotations
@@ -11,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.calendar import in_month
+from stockflow.functions.calendar import month_key
 from stockflow.operators import master_data as MD
 from stockflow.operators import posting as P
 from stockflow.plans.commit import new_attempt, read_commit, write_commit
-from stockflow.plans.common import Tables, materialize, run_dir
-from stockflow.sources.sinks import write_table
-from stockflow.sources.tables import stored_ledger, table_path
+from stockflow.plans.common import Tables, change_tables, materialize, move_month, run_dir
+from stockflow.sources.tables import ledger_view, stored_ledger
 
 # One walk through each part's forms and requests, month by month, forms first.
 MONTHLY_CLOSING_SQL = r"""
@@ -56,52 +56,57 @@ SELECT material_no, CAST(stock AS BIGINT) AS stock, price FROM closed WHERE know
 """
 
 
-def close_month(spark: SparkSession, tables: Tables, parts: DataFrame, year: int, month: int, out: str) -> str:
-    """Run one month into ``out``, unless that is done, and return the folder with its tables."""
+def store_by_month(tables: Tables, out: str) -> dict:
+    """Write forms, checked requests and the ledger rows of their months by month, once.
+
+    Returns the commit of ``out``, which is a table folder: each later month reads
+    the part of every input that is its own.
+    """
+    spark = tables.spark
     done = read_commit(spark, out)
-    if done is not None:
-        return done["attempt"]
-    attempt = new_attempt(out)
-    keep = lambda df, name: materialize(df, f"{attempt}/{name}")
-    now = in_month("requested_at", year, month)
-    forms = keep(MD.register_parts(tables.part_requests.where(now).distinct(), parts, tables.machine_types), "forms")
-    parts = parts.unionByName(MD.registered_parts(forms))
-    ledger = tables.ledger.where(in_month("moved_at", year, month)).unionByName(MD.opening_receipts(forms))
-    requests = P.distinct_requests(tables.stock_requests.where(now))
-    checked = P.validate_placed_requests(requests, tables.issue_positions, tables.machine_positions)
-    posted = P.post_validated(parts, ledger, tables.machine_positions, checked, keep=keep)
-    keep(P.apply_changes(parts, keep(posted["part_changes"], "part_changes"), "material_no"), "parts")
-    keep(P.apply_changes(ledger, keep(posted["ledger_changes"], "ledger_changes"), "movement_id"), "ledger")
-    write_commit(spark, out, {"attempt": attempt})
-    return attempt
+    if done is None:
+        attempt = new_attempt(out)
+        by_month = lambda df, name: materialize(df, f"{attempt}/{name}", partition_by=["month"]).select("month").distinct()
+        known = F.col("requested_at").isNotNull()
+        month = month_key("requested_at").alias("month")
+        checked = P.validate_placed_requests(P.distinct_requests(tables.stock_requests.where(known)), tables.issue_positions, tables.machine_positions)
+        months = by_month(checked.select("*", month), "requests").union(by_month(tables.part_requests.where(known).distinct().select("*", month), "forms"))
+        months = sorted({m for (m,) in months.collect()})
+        moved = by_month(tables.moves_in(months).withColumn("month", move_month()), "moves")
+        stored = {m: f"{attempt}/moves/month={m}" for (m,) in moved.collect()}
+        done = {"attempt": attempt, "closing": months, "places": tables.places | {"months": tables.places["months"] | stored}}
+        write_commit(spark, out, done)
+    return done
+
+
+def close_month(tables: Tables, inputs: str, month: str, out: str) -> None:
+    """Run one month on the tables of the month before, and leave the folder ``out`` to the next."""
+    own = lambda name: tables.spark.read.parquet(f"{inputs}/{name}").where(F.col("month") == month).drop("month")
+
+    def change(keep):
+        forms = keep(MD.register_parts(own("forms"), tables.spare_parts, tables.machine_types), "forms")
+        registered, opening = MD.registered_parts(forms), MD.opening_receipts(forms)
+        parts = tables.spare_parts.unionByName(registered)
+        ledger = ledger_view(tables.moves_in([month])).unionByName(opening)
+        posted = P.post_validated(parts, ledger, tables.machine_positions, own("requests"), keep=keep)
+        moves = P.apply_changes(opening, keep(posted["ledger_changes"], "ledger_changes"), "movement_id")
+        return {"spare_parts": P.apply_changes(registered, keep(posted["part_changes"], "part_changes"), "material_no"), "stock_moves": stored_ledger(moves)}
+
+    change_tables(tables, out, change, "decisions")
 
 
 def close_months(spark: SparkSession, root: str, out: str) -> str:
     """Close every month that has forms or requests, oldest first.
 
-    Returns a table folder with the final ``spare_parts`` and ``stock_moves``,
-    which every other job can read.  A further call with the same ``out``
-    applies nothing twice.
+    Returns the table folder that the last month left, which every other job can
+    read.  A further call with the same ``out`` applies nothing twice.
     """
-    done = read_commit(spark, out)
-    if done is not None:
-        return done["attempt"]
-    tables = Tables(spark, root)
-    times = tables.part_requests.select("requested_at").union(tables.stock_requests.select("requested_at"))
-    months = times.where("requested_at is not null").select(F.year("requested_at"), F.month("requested_at")).distinct()
-    parts, rest, closed = tables.spare_parts, tables.ledger, []
-    for year, month in sorted(map(tuple, months.collect())):
-        folder = close_month(spark, tables, parts, year, month, f"{out}/{year}-{month:02}")
-        parts = spark.read.schema(parts.schema).parquet(f"{folder}/parts")
-        closed.append(spark.read.schema(rest.schema).parquet(f"{folder}/ledger"))
-        rest = rest.where(~F.coalesce(in_month("moved_at", year, month), F.lit(False)))
-    for own in closed:
-        rest = rest.unionByName(own)
-    attempt = new_attempt(out)
-    write_table(parts, table_path(attempt, "spare_parts"))
-    write_table(stored_ledger(rest), table_path(attempt, "stock_moves"))
-    write_commit(spark, out, {"attempt": attempt})
-    return attempt
+    stored = store_by_month(Tables(spark, root), f"{out}/inputs")
+    folder = f"{out}/inputs"
+    for month in stored["closing"]:
+        close_month(Tables(spark, folder), stored["attempt"], month, f"{out}/{month}")
+        folder = f"{out}/{month}"
+    return folder
 
 
 def monthly_closing_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

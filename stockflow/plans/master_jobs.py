@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import master_data as MD
-from stockflow.plans.common import Tables, materialize, publish, run_dir, write_changes
+from stockflow.plans.common import Tables, change_tables, run_dir
 from stockflow.sources.tables import stored_ledger
 
 
@@ -79,56 +79,36 @@ FROM d
 """
 
 
-def register_parts(
-    spark: SparkSession, parts: DataFrame, stock_moves: DataFrame, machine_types: DataFrame,
-    requests: DataFrame, out: str,
-) -> DataFrame:
-    """Decide new-part forms; write the accepted parts and their opening
-    receipts as change sets of the part table and the ledger, committed together."""
-    decisions = materialize(MD.register_parts(requests, parts, machine_types), f"{out}/decisions")
-    write_changes(MD.registered_parts(decisions), out, "spare_parts")
-    receipts = MD.opening_receipts(decisions)
-    write_changes(stored_ledger(receipts), out, "stock_moves")
-    publish(spark, out, ["spare_parts", "stock_moves"])
-    return decisions
-
-
-def register_parts_job(spark: SparkSession, root: str) -> DataFrame:
+def register_parts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide new-part forms, and leave the part table and the ledger with the
+    accepted parts and their opening receipts as the table folder ``out``."""
     t = Tables(spark, root)
-    decisions = register_parts(
-        spark, t.spare_parts, t.stock_moves, t.machine_types, t.part_requests, run_dir(spark, "register_parts")
-    )
-    return decisions.select("request_id", "material_no", "status", "machine_type_id", "part_no", "stock")
 
+    def change(keep):
+        decisions = keep(MD.register_parts(t.part_requests, t.spare_parts, t.machine_types), "result")
+        return {"spare_parts": MD.registered_parts(decisions), "stock_moves": stored_ledger(MD.opening_receipts(decisions))}
 
-def edit_parts(spark: SparkSession, parts: DataFrame, requests: DataFrame, out: str) -> DataFrame:
-    """Apply part edits; write the edited rows as the part table's change set."""
-    edits = materialize(MD.edit_parts(requests, parts), f"{out}/edits")
-    write_changes(MD.edited_part_rows(parts, edits), out, "spare_parts")
-    publish(spark, out, ["spare_parts"])
-    return edits
+    decisions = change_tables(t, out or run_dir(spark, "register_parts"), change)
+    return decisions.select("request_id", "material_no", "status", "machine_type_id", "part_no", "stock")
 
 
-def edit_parts_job(spark: SparkSession, root: str) -> DataFrame:
+def edit_parts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply part edits, and leave the part table with them as the table folder ``out``."""
     t = Tables(spark, root)
-    return edit_parts(spark, t.spare_parts, t.part_requests, run_dir(spark, "edit_parts"))
 
+    def change(keep):
+        return {"spare_parts": MD.edited_part_rows(t.spare_parts, keep(MD.edit_parts(t.part_requests, t.spare_parts), "result"))}
 
-def add_machines(
-    spark: SparkSession, machines: DataFrame, positions: DataFrame, groups: DataFrame,
-    requests: DataFrame, out: str,
-) -> DataFrame:
-    """Decide new-machine forms; write one machine and one position per accepted
-    form as change sets of both tables, committed together."""
-    decisions = materialize(MD.add_machines(requests, groups), f"{out}/decisions")
-    write_changes(MD.new_machine_rows(decisions), out, "machines")
-    write_changes(MD.new_position_rows(decisions), out, "machine_positions")
-    publish(spark, out, ["machine_positions", "machines"])
-    return decisions
+    return change_tables(t, out or run_dir(spark, "edit_parts"), change)
 
 
-def add_machines_job(spark: SparkSession, root: str) -> DataFrame:
+def add_machines_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide new-machine forms, and leave both machine tables with one machine
+    and one position per accepted form as the table folder ``out``."""
     t = Tables(spark, root)
-    return add_machines(
-        spark, t.machines, t.machine_positions, t.machine_groups, t.machine_requests, run_dir(spark, "add_machines")
-    )
+
+    def change(keep):
+        decisions = keep(MD.add_machines(t.machine_requests, t.machine_groups), "result")
+        return {"machines": MD.new_machine_rows(decisions), "machine_positions": MD.new_position_rows(decisions)}
+
+    return change_tables(t, out or run_dir(spark, "add_machines"), change)

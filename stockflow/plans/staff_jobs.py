@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import master_data as MD
 from stockflow.operators import staff as S
-from stockflow.plans.common import Tables, materialize, publish, run_dir, write_changes
+from stockflow.plans.common import Tables, change_tables, run_dir
 
 STAFF_FILTER = {"keyword": " thị|văn ", "status": "working"}
 AS_OF_DATE = dt.date(2026, 1, 1)
@@ -90,29 +90,21 @@ def hiring_year_bounds_job(spark: SparkSession, root: str) -> DataFrame:
     return S.hiring_year_bounds(Tables(spark, root).employees, AS_OF_DATE)
 
 
-def add_employees(spark: SparkSession, employees: DataFrame, requests: DataFrame, out: str) -> DataFrame:
-    """Decide the add requests and write the accepted staff rows as the staff
-    table's change set."""
-    decisions = materialize(MD.add_employees(requests, employees), f"{out}/decisions")
-    write_changes(MD.added_staff_rows(decisions), out, "employees")
-    publish(spark, out, ["employees"])
-    return decisions
-
-
-def add_employees_job(spark: SparkSession, root: str) -> DataFrame:
+def add_employees_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide the add requests, and leave the staff table with the accepted people as the table folder ``out``."""
     t = Tables(spark, root)
-    decisions = add_employees(spark, t.employees, t.staff_requests, run_dir(spark, "add_employees"))
-    return decisions.select("request_id", "employee_id", "status")
 
+    def change(keep):
+        return {"employees": MD.added_staff_rows(keep(MD.add_employees(t.staff_requests, t.employees), "result"))}
 
-def update_employees(spark: SparkSession, employees: DataFrame, requests: DataFrame, out: str) -> DataFrame:
-    """Apply the staff edits and write the edited rows as the staff table's change set."""
-    updates = materialize(MD.update_employees(requests, employees), f"{out}/updates")
-    write_changes(MD.updated_staff_rows(employees, updates), out, "employees")
-    publish(spark, out, ["employees"])
-    return updates
+    return change_tables(t, out or run_dir(spark, "add_employees"), change).select("request_id", "employee_id", "status")
 
 
-def update_employees_job(spark: SparkSession, root: str) -> DataFrame:
+def update_employees_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the staff edits, and leave the staff table with them as the table folder ``out``."""
     t = Tables(spark, root)
-    return update_employees(spark, t.employees, t.staff_requests, run_dir(spark, "update_employees"))
+
+    def change(keep):
+        return {"employees": MD.updated_staff_rows(t.employees, keep(MD.update_employees(t.staff_requests, t.employees), "result"))}
+
+    return change_tables(t, out or run_dir(spark, "update_employees"), change)

@@ -57,6 +57,14 @@ def frames(spark):
     }
 
 
+def folder(spark, path, **tables):
+    """A table folder at ``path`` with the warehouse and the given tables."""
+    for name, df in (frames(spark) | tables).items():
+        if name != "ledger":
+            df.coalesce(1).write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
 def request(rid, at, kind, part, qty, price=None, reason="repair", foc=False, employee="E2",
             machine="M1", pos="P1", arrived=None):
     """A made-up receipt or issue form for the tests."""

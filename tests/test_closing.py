@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockflow.plans import closing_jobs
+from stockflow.plans import closing_jobs, common
 from stockflow.plans.common import Tables
 from stockflow.plans.ledger_jobs import monthly_quantity_job
 from tests.compare import assert_same, duckdb_for
@@ -38,16 +38,23 @@ def test_stopped_closing_goes_on(spark, closed, small_root, scratch, monkeypatch
     def stop_in_second(*args):
         months.append(args[-1])
         if len(months) == 2:
-            monkeypatch.setattr(closing_jobs, "write_commit", lambda *a: 1 / 0)
+            monkeypatch.setattr(common, "write_commit", lambda *a: 1 / 0)
         return whole(*args)
 
-    commit = closing_jobs.write_commit
+    commit = common.write_commit
     monkeypatch.setattr(closing_jobs, "close_month", stop_in_second)
     with pytest.raises(ZeroDivisionError):
         closing_jobs.close_months(spark, small_root, scratch)
-    monkeypatch.setattr(closing_jobs, "write_commit", commit)
+    monkeypatch.setattr(common, "write_commit", commit)
     again = Tables(spark, closing_jobs.close_months(spark, small_root, scratch))
     once = Tables(spark, closed[1])
     for name in ("spare_parts", "stock_moves"):
         assert getattr(again, name).exceptAll(getattr(once, name)).isEmpty()
         assert getattr(once, name).exceptAll(getattr(again, name)).isEmpty()
+
+
+def test_a_month_reads_only_its_own_rows(spark, closed):
+    tables = Tables(spark, closed[1])
+    for month in tables.places["months"]:
+        files = tables.moves_in([month]).inputFiles()
+        assert files and all(f"/month={month}/" in f for f in files)

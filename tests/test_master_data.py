@@ -120,19 +120,3 @@ def test_add_machines(spark):
     positions = MD.new_position_rows(decisions).collect()
     assert [(m["id"], m["name"]) for m in machines] == [(base + 1, "Loom 7")]
     assert [(p["id"], p["mc_id"], p["mc_pos"]) for p in positions] == [(base + 1, base + 1, "P9")]
-
-
-def test_change_sets_apply_by_key(spark, scratch):
-    from stockflow.plans import master_jobs
-    from stockflow.plans.common import current_table
-
-    f = frames(spark)
-    reqs = spark.createDataFrame([part_request(1, 1, "edit", "A", desc="renamed", stock=4)], PART_REQUESTS)
-    out = f"{scratch}/edit"
-    master_jobs.edit_parts(spark, f["spare_parts"], reqs, out)
-    parts = {r["material_no"]: r for r in current_table(spark, f["spare_parts"], out, "spare_parts", "material_no").collect()}
-    assert len(parts) == 4
-    assert (parts["A"]["description"], parts["A"]["stock"]) == ("renamed", 4)
-    assert parts["B"]["description"] == "V-belt A42"
-    untouched = current_table(spark, f["spare_parts"], f"{scratch}/nothing", "spare_parts", "material_no")
-    assert untouched.count() == 4

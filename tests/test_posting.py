@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stockflow.operators import posting as P
 from stockflow.plans import posting_jobs
 from stockflow.plans.commit import read_commit
-from tests.golden import GOLDEN_REQUESTS, frames, request, requests_frame, t
+from stockflow.plans.common import Tables
+from tests.golden import GOLDEN_REQUESTS, folder, frames, request, requests_frame, t
 from tests.model import model_post
 
 ID_BASE = P.REQUEST_ROW_IDS
@@ -169,10 +170,8 @@ def test_closing_stock_reconciles(spark, scratch):
     f = frames(spark)
     reqs = requests_frame(spark, GOLDEN_REQUESTS)
     out = f"{scratch}/post"
-    statuses = posting_jobs.post_stock_requests(
-        spark, f["spare_parts"], f["ledger"], f["machines"], f["machine_positions"], reqs, out
-    )
-    closing = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)["spare_parts"]
+    statuses = posting_jobs.post_stock_requests_job(spark, folder(spark, f"{scratch}/in", stock_requests=reqs), out)
+    closing = Tables(spark, out).spare_parts
     compare = lambda stored: P.reconcile(f["spare_parts"], stored, statuses, reqs, ["requested_at"]).collect()
     rec = compare(closing)
     assert len(rec) == closing.count() and all(r["balanced"] for r in rec)
@@ -182,18 +181,15 @@ def test_closing_stock_reconciles(spark, scratch):
 
 
 def test_rerun_applies_nothing_twice(spark, scratch):
-    f = frames(spark)
-    reqs = requests_frame(spark, GOLDEN_REQUESTS)
-    out = f"{scratch}/post"
-    args = (spark, f["spare_parts"], f["ledger"], f["machines"], f["machine_positions"], reqs, out)
-    first = sorted(tuple(r) for r in posting_jobs.post_stock_requests(*args).collect())
-    commit = read_commit(spark, out)
-    second = sorted(tuple(r) for r in posting_jobs.post_stock_requests(*args).collect())
+    args = (spark, folder(spark, f"{scratch}/in", stock_requests=requests_frame(spark, GOLDEN_REQUESTS)), f"{scratch}/post")
+    first = sorted(tuple(r) for r in posting_jobs.post_stock_requests_job(*args).collect())
+    commit = read_commit(spark, args[-1])
+    second = sorted(tuple(r) for r in posting_jobs.post_stock_requests_job(*args).collect())
     assert first == second
-    assert read_commit(spark, out) == commit
-    tables = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)
-    assert {r["material_no"]: r["stock"] for r in tables["spare_parts"].collect()}["A"] == 6
-    assert tables["ledger"].count() == 7
+    assert read_commit(spark, args[-1]) == commit
+    tables = Tables(spark, args[-1])
+    assert {r["material_no"]: r["stock"] for r in tables.spare_parts.collect()}["A"] == 6
+    assert tables.ledger.count() == 7
 
 
 def test_empty_and_all_invalid_batches_change_nothing(spark, scratch):
@@ -205,15 +201,12 @@ def test_empty_and_all_invalid_batches_change_nothing(spark, scratch):
     at = t("2025-03-01 08:00")
     bad = requests_frame(spark, [request(1, at, "issue", "A", 0), request(2, at, "receipt", "A", 2, price=None)])
     out = f"{scratch}/bad"
-    statuses = posting_jobs.post_stock_requests(
-        spark, f["spare_parts"], f["ledger"], f["machines"], f["machine_positions"], bad, out
-    )
+    statuses = posting_jobs.post_stock_requests_job(spark, folder(spark, f"{scratch}/in", stock_requests=bad), out)
     assert sorted((r["request_id"], r["status"], r["stock_after"]) for r in statuses.collect()) == [
         (1, "invalid_quantity", 5),
         (2, "invalid_price", 5),
     ]
-    tables = posting_jobs.posted_tables(spark, f["spare_parts"], f["ledger"], out)
-    assert sorted(tuple(r) for r in tables["ledger"].collect()) == sorted(tuple(r) for r in f["ledger"].collect())
+    assert sorted(tuple(r) for r in Tables(spark, out).ledger.collect()) == sorted(tuple(r) for r in f["ledger"].collect())
 
 
 def test_new_ledger_ids_never_repeat(spark):
