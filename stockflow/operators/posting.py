@@ -16,14 +16,17 @@ not a running sum.  Requests are hash-partitioned by part and sorted by
 (part, order) inside each partition; ``mapInPandas`` then streams each
 partition's Arrow batches through a small loop that carries one balance per
 part across batch boundaries.  Memory stays bounded by the batch size however
-many requests a single part has; only the rows of one part are ordered
-sequentially, which the rule itself requires.  Inside a batch, each part's run
+many requests a single part has; parts with very many are decided in chunks of
+time at once, from guessed balances that are put right afterwards.  Inside a batch, each part's run
 is decided with a cumulative sum up to its first shortfall, so only the
 requests after a shortfall are stepped through one by one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +59,11 @@ RECEIPT_REASON = "Nhập kho"
 REQUEST_ROW_IDS = 10**15
 
 FOLD_SCHEMA = "request_id long, material_no string, status string, stock_after long"
+# What a decided request needs for the ledger and the balances.
+CARRIED = ["kind", "quantity", "is_foc", "price", "employee_id", "position_id", "post_reason", "requested_at"]
+GUARD_COLUMNS = ["request_id", "material_no", "kind", "quantity", "is_foc"]
+# Requests of one part that a task decides by itself.
+CHUNK_ROWS = 1 << 18
 # Kind of the leading row that carries a part's opening balance into the fold.
 OPENING_KIND = "_opening"
 
@@ -224,42 +232,108 @@ def stock_guard(
     still report the balance).  Returns request_id, material_no, status and
     stock_after, followed by the ``carry`` columns passed through.
 
-    The opening balance of every part that has requests travels as one
-    leading row of that part in the same hash repartition as the requests, so
-    the requests are shuffled once and every part's rows meet, in order, in
-    one partition.
+    A part with more than ``CHUNK_ROWS`` requests is decided in chunks of time,
+    many at once (:func:`_guard_in_chunks`).
     """
     carry = list(carry or [])
-    base = ["request_id", "material_no", "kind", "quantity", "is_foc"]
-    extra = [c for c in carry if c not in base]
     keyed = requests.select(
-        *base,
+        *GUARD_COLUMNS,
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         (pre_status if pre_status is not None else F.lit(None).cast("string")).alias("pre_status"),
-        *extra,
-        F.lit(None).cast("bigint").alias("_opening"),
-        F.lit(1).alias("_row"),
-    )
-    touched = parts.join(requests.select("material_no").distinct(), "material_no", "left_semi")
-    openings = touched.select(
-        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in ("request_id",)],
-        "material_no",
-        F.lit(OPENING_KIND).alias("kind"),
-        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in keyed.columns[3:] if c not in ("_opening", "_row")],
-        F.col("stock").cast("bigint").alias("_opening"),
-        F.lit(0).alias("_row"),
+        *[c for c in carry if c not in GUARD_COLUMNS],
     )
-    spark = requests.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.unionByName(openings).repartition(partitions, "material_no").sortWithinPartitions(
-        "material_no", "_row", *[f"_o{i}" for i in range(len(order))], "request_id"
+    touched = parts.join(requests.select("material_no").distinct(), "material_no", "left_semi").select("material_no", "stock")
+    counts = requests.groupBy("material_no").count().where(F.col("count") > CHUNK_ROWS)
+    # There are no more of these than requests divided by the size of a chunk.
+    hot = counts.join(parts.where("stock is not null").select("material_no", "stock"), "material_no").collect()
+    if not hot:
+        return _fold_parts(keyed, touched, carry)
+    names = requests.sparkSession.createDataFrame([(r["material_no"],) for r in hot], "material_no string")
+    usual = _fold_parts(keyed.join(names, "material_no", "left_anti"), touched.join(names, "material_no", "left_anti"), carry)
+    chunks = ceil(max(r["count"] for r in hot) / CHUNK_ROWS)
+    in_chunks = _guard_in_chunks(keyed.join(names, "material_no", "left_semi"), {r["material_no"]: r["stock"] for r in hot}, chunks, carry)
+    return usual.unionByName(in_chunks)
+
+
+def _fold_parts(keyed: DataFrame, stocks: DataFrame, carry: list[str]) -> DataFrame:
+    """Fold each part's requests in order, from its balance in ``stocks``.
+
+    The opening balance travels as one leading row of its part in the same hash
+    repartition as the requests, so the requests are shuffled once and every
+    part's rows meet, in order, in one partition.
+    """
+    rows = keyed.withColumns({"_opening": F.lit(None).cast("bigint"), "_row": F.lit(1)})
+    openings = stocks.select("material_no", F.lit(OPENING_KIND).alias("kind"), F.col("stock").cast("bigint").alias("_opening"), F.lit(0).alias("_row"))
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [c for c in keyed.columns if c.startswith("_o")]
+    ordered = (
+        rows.unionByName(openings, allowMissingColumns=True)
+        .repartition(partitions, "material_no")
+        .sortWithinPartitions("material_no", "_row", *order, "request_id")
     )
-    inputs = base + ["pre_status", "_opening"] + extra
-    types = dict((f.name, f.dataType.simpleString()) for f in keyed.schema.fields)
+    types = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
     schema = FOLD_SCHEMA + "".join(f", {c} {types[c]}" for c in carry)
+    inputs = GUARD_COLUMNS + ["pre_status", "_opening"] + [c for c in carry if c not in GUARD_COLUMNS]
     return ordered.select(*inputs).mapInPandas(make_fold(tuple(carry)), schema)
 
 
+def _guard_in_chunks(keyed: DataFrame, stocks: dict[str, int], chunks: int, carry: list[str]) -> DataFrame:
+    """Decide parts with very many requests, each in up to ``chunks`` chunks of time.
+
+    Every chunk is decided at once from a guessed opening balance.  Its decisions
+    stay the same, and all its balances shift alike, for any opening balance that
+    is neither too low for an accepted issue nor high enough for a rejected one.
+    Only chunks whose true opening balance lies outside that range are decided
+    again.  Each round settles at least the first of them, and mostly all: after
+    a shortage, runs from different balances soon meet.
+    """
+    spark = keyed.sparkSession
+    shared_dir(spark)
+    steps = F.array(*[F.lit(i / chunks) for i in range(1, chunks)])
+    cuts = keyed.groupBy("material_no").agg(F.percentile_approx("_o0", steps, 10 * chunks).alias("_cuts"))
+    chunk = F.size(F.filter("_cuts", lambda cut: cut < F.col("_o0"))).alias("_chunk")
+    rows = keyed.join(cuts, "material_no").select(*keyed.columns, F.col("material_no").alias("_part"), chunk).checkpoint()
+    valid, charged = F.col("pre_status").isNull(), (F.col("kind") == ISSUE_KIND) & ~F.coalesce("is_foc", F.lit(False))
+    change = F.when(valid & (F.col("kind") == RECEIPT_KIND), F.col("quantity")).when(valid & charged, -F.col("quantity"))
+    changes = rows.groupBy("_part", "_chunk").agg(F.coalesce(F.sum(change), F.lit(0))).orderBy("_part", "_chunk").collect()
+
+    again, balances = {}, dict(stocks)
+    for part, number, added in changes:
+        again[part, number] = balances[part]
+        balances[part] = max(0, balances[part] + added)
+    kept = carry + [c for c in (*GUARD_COLUMNS, *(c for c in keyed.columns if c.startswith("_o")), "_part", "_chunk") if c not in (*carry, "request_id", "material_no")]
+    runs, known = [], {}
+    while again:
+        openings = [(f"{part}\n{number}", part, number, stock) for (part, number), stock in again.items()]
+        openings = spark.createDataFrame(openings, "material_no string, _part string, _chunk int, stock long")
+        named = rows.drop("material_no").join(openings.drop("stock"), ["_part", "_chunk"])
+        run = _fold_parts(named, openings.select("material_no", "stock"), kept).checkpoint()
+        last = F.struct(*[c for c in kept if c.startswith("_o")], "request_id")
+        found = run.groupBy("_part", "_chunk").agg(
+            F.min(F.when((F.col("status") == ACCEPTED) & charged, F.col("stock_after"))),
+            F.min(F.when(F.col("status") == INSUFFICIENT_STOCK, F.col("quantity") - F.col("stock_after"))),
+            F.max_by("stock_after", last),
+        )
+        for part, number, spare, lacking, end in found.collect():
+            known[part, number] = len(runs), again[part, number], spare, lacking, end
+        runs.append(run)
+        again, shifts, balances = {}, [], dict(stocks)
+        for part, number, _ in changes:
+            run, opening, spare, lacking, end = known[part, number]
+            shift = balances[part] - opening
+            if (spare is None or shift >= -spare) and (lacking is None or shift < lacking):
+                shifts.append((run, part, number, shift))
+                balances[part] = end + shift
+            else:
+                again[part, number] = balances[part]
+                balances[part] = end
+    shifts = spark.createDataFrame(shifts, "_run int, _part string, _chunk int, _shift long")
+    decided = reduce(DataFrame.unionByName, [run.withColumn("_run", F.lit(number)) for number, run in enumerate(runs)])
+    return decided.join(shifts, ["_run", "_part", "_chunk"]).select(
+        "request_id", F.col("_part").alias("material_no"), "status", (F.col("stock_after") + F.col("_shift")).alias("stock_after"), *[c for c in carry if c not in ("request_id", "material_no")]
+    )
+
+
 def admit_requests(requests: DataFrame, parts: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The stock guard over well-formed requests (quantity 1 or more)."""
     considered = distinct_requests(requests).where(F.col("quantity") >= 1)
@@ -528,10 +602,18 @@ def post_validated(
     order = order or ["requested_at"]
     keep = keep or _checkpoint
     pre = F.when(F.col("status") != VALID, F.col("status"))
-    carry = ["kind", "quantity", "is_foc", "price", "employee_id", "position_id", "post_reason", "requested_at"]
-    carry += [c for c in order if c not in carry]
+    carry = CARRIED + [c for c in order if c not in CARRIED]
     decided = keep(stock_guard(validated, parts, order, pre, carry), "decisions")
     accepted = decided.where(F.col("status") == ACCEPTED)
+    return {
+        "statuses": decided.select("request_id", "material_no", "status", "stock_after"),
+        "ledger_changes": merge_requests(ledger, positions, accepted, order),
+        "part_changes": part_changes(parts, accepted, order),
+    }
+
+
+def merge_requests(ledger: DataFrame, positions: DataFrame, accepted: DataFrame, order: list[str]) -> DataFrame:
+    """New versions of the ledger rows that accepted receipts and issues merge into or create."""
     span = _time_span(accepted, "requested_at")
     receipt_rows = merge_receipts(ledger, accepted.where(F.col("kind") == RECEIPT_KIND), order, span)
     issue_input = (
@@ -541,14 +623,9 @@ def post_validated(
     )
     issue_rows = merge_issues(ledger, issue_input, order, span)
     columns = ["movement_id", "moved_at", "material_no", "quantity", "direction", "employee_id", "position_label", "reason"]
-    ledger_changes = receipt_rows.withColumn("direction", F.lit(1)).select(*columns).unionByName(
+    return receipt_rows.withColumn("direction", F.lit(1)).select(*columns).unionByName(
         issue_rows.withColumn("direction", F.lit(0)).select(*columns)
     )
-    return {
-        "statuses": decided.select("request_id", "material_no", "status", "stock_after"),
-        "ledger_changes": ledger_changes,
-        "part_changes": part_changes(parts, accepted, order),
-    }
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -11,8 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import stock
-from stockflow.plans.common import Tables, export_with_copy, run_dir
+from stockflow.operators import posting, stock
+from stockflow.operators.mixed_changes import post_with_edits
+from stockflow.plans.common import Tables, change_tables, export_with_copy, run_dir
+from stockflow.sources.tables import stored_ledger
 
 AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 STOCK_FILTER = {"keyword": " ống dẫn khí ", "min_stock": 0, "max_stock": 100000, "machine_type": None}
@@ -247,3 +249,70 @@ def filter_options_job(spark: SparkSession, root: str) -> DataFrame:
 def last_inbound_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stock.last_inbound(t.spare_parts, *LAST_INBOUND_RANGE)
+
+
+# One walk through each part's edits and requests in order.
+STOCK_PAGE_AFTER_CHANGES_SQL = r"""
+WITH RECURSIVE events AS (
+  SELECT material_no, requested_at, 0 AS step, request_id, 'edit' AS kind, stock - coalesce(quantity_out, 0) AS quantity, price, true AS is_foc
+  FROM part_requests WHERE action = 'edit' AND stock - coalesce(quantity_out, 0) >= 0
+  UNION ALL
+  SELECT DISTINCT material_no, requested_at, 1, request_id, kind, quantity, price, is_foc
+  FROM stock_requests
+  WHERE quantity >= 1 AND CASE WHEN kind = 'receipt' THEN price >= 0
+    ELSE (is_foc OR reason <> '') AND request_id IN (
+      SELECT i.request_id FROM issue_positions i JOIN machine_positions p ON p.id = i.position_id) END
+),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY material_no ORDER BY requested_at, step, request_id) AS rn FROM events
+),
+walk(material_no, rn, known, stock, price, edit_id, import_date, export_date) AS (
+  SELECT k.material_no, CAST(0 AS BIGINT), p.material_no IS NOT NULL, p.stock, p.price, CAST(NULL AS BIGINT), p.import_date, p.export_date
+  FROM (SELECT material_no FROM spare_parts UNION SELECT material_no FROM o) k
+  LEFT JOIN spare_parts p ON p.material_no = k.material_no
+  UNION ALL
+  SELECT w.material_no, o.rn, w.known OR o.kind = 'receipt',
+    CASE WHEN o.kind = 'edit' THEN CASE WHEN w.known THEN o.quantity END
+         WHEN o.kind = 'receipt' THEN coalesce(w.stock, 0) + o.quantity
+         WHEN o.is_foc OR o.quantity > w.stock THEN w.stock
+         ELSE w.stock - o.quantity END,
+    CASE WHEN o.kind = 'receipt' OR (o.kind = 'edit' AND w.known) THEN o.price ELSE w.price END,
+    CASE WHEN o.kind = 'edit' AND w.known THEN o.request_id ELSE w.edit_id END,
+    CASE WHEN o.kind = 'receipt' THEN o.requested_at ELSE w.import_date END,
+    CASE WHEN o.kind = 'issue' AND w.stock IS NOT NULL AND (o.is_foc OR o.quantity <= w.stock) THEN o.requested_at ELSE w.export_date END
+  FROM walk w JOIN o ON o.material_no = w.material_no AND o.rn = w.rn + 1
+),
+closed AS (SELECT * FROM walk WHERE known QUALIFY row_number() OVER (PARTITION BY material_no ORDER BY rn DESC) = 1),
+now AS (
+  SELECT c.material_no, c.stock, c.price, c.import_date, c.export_date,
+    unnest(CASE WHEN c.edit_id IS NULL
+      THEN struct_pack(part_no := p.part_no, description := p.description, machine_type_id := p.machine_type_id, bin := p.bin,
+                       cost_center := p.cost_center, safety_stock := p.safety_stock)
+      ELSE struct_pack(part_no := e.part_no, description := e.description, machine_type_id := e.machine_type_id, bin := e.bin,
+                       cost_center := e.cost_center, safety_stock := e.safety_stock) END)
+  FROM closed c LEFT JOIN spare_parts p ON p.material_no = c.material_no LEFT JOIN part_requests e ON e.request_id = c.edit_id
+)
+SELECT material_no, part_no, description, t.machine AS machine_type, bin, cost_center, price, CAST(stock AS BIGINT) AS stock,
+       safety_stock, import_date, export_date
+FROM now JOIN machine_types t ON t.id = now.machine_type_id
+"""
+
+
+def stock_page_after_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply part edits and stock requests in the order submitted, leave the tables
+    as the table folder ``out``, and show the stock page that is read from there."""
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "stock_page")
+
+    def change(keep):
+        requests = posting.distinct_requests(t.stock_requests)
+        checked = keep(posting.validate_placed_requests(requests, t.issue_positions, t.machine_positions), "checked")
+        posted = post_with_edits(t.spare_parts, t.ledger, t.machine_positions, t.part_requests, checked, keep)
+        return {"spare_parts": posted["part_changes"], "stock_moves": stored_ledger(posted["ledger_changes"])}
+
+    change_tables(t, out, change, "decisions")
+    now = Tables(spark, out)
+    return stock.with_machine_type(now.spare_parts, now.machine_types).select(
+        "material_no", "part_no", "description", "machine_type", "bin", "cost_center", "price", "stock",
+        "safety_stock", "import_date", "export_date",
+    )

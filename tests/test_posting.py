@@ -1,6 +1,8 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -218,3 +220,22 @@ def test_new_ledger_ids_never_repeat(spark):
         ledger = P.apply_changes(ledger, changes, "movement_id").checkpoint()
     ids = [r["movement_id"] for r in ledger.collect()]
     assert len(set(ids)) == len(ids) == f["ledger"].count() + 3
+
+
+@pytest.mark.parametrize("plenty", [0, 30, 10_000])
+def test_hot_part_in_chunks_equals_row_by_row_model(spark, monkeypatch, plenty):
+    monkeypatch.setattr(P, "CHUNK_ROWS", 40)
+    decided = []
+    fold = P._fold_parts
+    monkeypatch.setattr(P, "_fold_parts", lambda rows, stocks, carry: decided.append(stocks.count()) or fold(rows, stocks, carry))
+    rng = random.Random(plenty)
+    f = frames(spark)
+    rows = [request(0, t("2025-03-01 07:00"), "receipt", "A", plenty + 1, price=Decimal("1.00"))]
+    for i in range(1, 500):
+        at = t("2025-03-01 08:00") + dt.timedelta(minutes=i // 3)
+        kind = rng.choice(["receipt", "issue", "issue"])
+        rows.append(request(i, at, kind, rng.choice("AAAAAABCZ"), rng.choice([0, 1, 2, 5, 9, 30]), price=Decimal("2.00"), foc=rng.random() < 0.1))
+    got = {r["request_id"]: (r["status"], r["stock_after"]) for r in post(spark, f, requests_frame(spark, rows))["statuses"].collect()}
+    assert got == model_post(*_model_inputs(f), _as_dicts(rows))[0]
+    # The usual parts, then at least eight chunks at once, and all settled in far fewer rounds than there are chunks.
+    assert decided[1] >= 8 and len(decided[1:]) <= decided[1] / 2
