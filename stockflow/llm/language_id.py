@@ -26,7 +26,9 @@ SCRIPTS = ["latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "indic"
 SCRIPT_NAMES = sorted(set(SCRIPTS))
 SCRIPT_OF_BLOCK = np.array([SCRIPT_NAMES.index(s) for s in SCRIPTS])
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions and raised digits, which are no letters but count as parts of words.
+NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
 LONGEST_GRAM = 4
 BUCKETS = 1 << 15
 BLOCK_CHARS = 1 << 22
@@ -116,19 +118,15 @@ def label_block(model: LanguageModel, texts: list[str], penalty: float) -> tuple
     words = np.fromiter((index.setdefault(w, len(index)) for f in found for w in f), np.int64, sizes.sum())
     by_word, known = word_scores(model, list(index))
     letters = np.array([len(w) for w in index])[words]
-    scores, doc = by_word[words], np.repeat(np.arange(len(texts)), sizes)
-    # A path has no reason to change language where the same one stays best, so such words are one step.
-    best = by_word.argmax(axis=1)[words]
-    step = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (doc[1:] != doc[:-1])]))
-    path = best_paths(np.add.reduceat(scores, step, axis=0), np.bincount(doc[step], minlength=len(texts)), penalty)
-    weight = np.zeros((len(texts), len(model.languages)))
-    np.add.at(weight, (doc[step], path), np.add.reduceat(letters * known[words], step))
+    doc = np.repeat(np.arange(len(texts)), sizes)
+    path = best_paths(by_word[words], sizes, penalty)
+    shape = len(texts), len(model.languages)
+    weight = np.bincount(doc * shape[1] + path, letters * known[words], minlength=shape[0] * shape[1]).reshape(shape)
     top = weight.argmax(axis=1)
     share = weight.max(axis=1) / np.maximum(np.bincount(doc, letters, minlength=len(texts)), 1)
-    turn = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (doc[step][1:] != doc[step][:-1])]))
+    at = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])]))
     begin = np.cumsum(sizes) - sizes
-    at = step[turn]
-    for d, a, n, p in zip(doc[at].tolist(), (at - begin[doc[at]]).tolist(), np.diff(np.append(at, len(words))).tolist(), path[turn].tolist()):
+    for d, a, n, p in zip(doc[at].tolist(), (at - begin[doc[at]]).tolist(), np.diff(np.append(at, len(words))).tolist(), path[at].tolist()):
         spans[d].append({"first_word": a, "words": n, "lang": model.languages[p]})
     for d in np.flatnonzero(sizes):
         languages[d] = model.languages[top[d]]
@@ -172,8 +170,10 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
     Returns ``doc_id``, ``lang_pred`` (the language that most letters are in),
     ``score`` (their share of all letters) and ``spans`` (first word, number of
     words, language).  Letters of a script that no learned language uses are in
-    none, so a text of only such letters has score 0.  A text that is null or has no letter is ``und`` with score 0, as
-    is every text if the model has seen no language.  Rows keep their number.
+    none, so a text of only such letters has score 0.  A text that is null or has no
+    letter is ``und`` with score 0, as is every text if the model has seen no
+    language.  Ties go to the language that comes first in the alphabet.  Rows keep
+    their number, and texts are read whole.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 

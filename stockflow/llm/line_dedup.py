@@ -18,11 +18,12 @@ WINDOW = 3
 
 
 def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc, line, a, b): the position and 128-bit hash of each window that isn't all blank."""
+    """(doc, line, a, b): the text (its id and hash), position and 128-bit hash of each window that isn't all blank."""
     # No line holds a line break, so none has the hash of the end mark.
     blank, end = F.xxhash64(F.lit("")), F.xxhash64(F.lit("\n"))
     lines = F.transform(F.split(text, "\n"), lambda x: F.xxhash64(F.trim(x)))
-    hashed = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("doc"), lines.alias("h"))
+    known = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
+    hashed = known.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc"), lines.alias("h"))
     hashed = hashed.select("doc", F.concat("h", F.array_repeat(end, WINDOW - F.size("h"))).alias("h"))
     places = F.sequence(F.lit(0), F.size("h") - WINDOW)
 
@@ -61,8 +62,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     "Earlier" means a smaller id, or an earlier line of the same text.  Blanks
     around a line don't count.  Texts of fewer than three lines go if an earlier
     text has the same lines and no others.  A repeated line stays where its
-    neighbours differ.  Null texts and rows with a null id stay as they are; rows
-    that share an id count as one document.  A text may end up empty; no row is dropped.  A column
+    neighbours differ.  Null texts and rows with a null id stay as they are; of
+    different texts that share an id, any may count as the earlier one, and equal
+    rows keep equal texts.  A text may end up empty; no row is dropped.  A column
     named ``removed_lines`` is replaced.
     """
     key, ranges = fresh(docs, "cut_doc"), fresh(docs, "cut_ranges")
@@ -76,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     kept = F.flatten(F.zip_with(opens, closes, lambda a, b: F.slice(lines, a + 1, b - a)))
     removed = F.aggregate(ranges, F.lit(0), lambda n, r: n + inside(r["to"]) - r["from"])
     return (
-        docs.join(cuts, docs[doc_id] == cuts[key], "left")
+        docs.join(cuts, (docs[doc_id] == cuts[key]["id"]) & (F.xxhash64(docs[text]) == cuts[key]["text"]), "left")
         .withColumns(
             {
                 text: F.when(F.col(ranges).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.text_blocks import blocks, mix, powers
 
 GRAM = 32
+#: Longer strings would make the surroundings of an anchor too large to compare.
+LONGEST = 4096
 #: Bytes of text for each part that anchors are dealt to.
 PART_BYTES = 1 << 23
 BLOCK_CHARS = 1 << 21
@@ -117,8 +119,10 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes), ``kept_sha256`` and ``kept``, the remaining bytes.  Rows with a null
     id are left out; rows that share an id count as one text read twice.  Ids
-    must be whole numbers.
+    must be whole numbers, and ``length`` from 32 to 4,096.
     """
+    if not GRAM <= length <= LONGEST:
+        raise ValueError(f"strings must have {GRAM} to {LONGEST} bytes")
     side = length - GRAM
     source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -177,8 +181,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
         at = np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int64)
         doc = np.searchsorted(ends, at, side="right")
         first = at - side
-        low = np.maximum(starts[doc] - first, 0).astype(np.uint8)
-        high = np.minimum(ends[doc] - first, length + side).astype(np.uint8)
+        low = np.maximum(starts[doc] - first, 0).astype(np.uint16)
+        high = np.minimum(ends[doc] - first, length + side).astype(np.uint16)
         around = np.lib.stride_tricks.sliding_window_view(padded, length + side)[at] if len(at) else np.zeros((0, length + side), np.uint8)
         own, begin = ids[doc], first - starts[doc]
         done = settled(around, by_age(own, begin), low, high, length) if len(at) else np.zeros(0, bool)
@@ -192,7 +196,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
 
     def compared(key, own):
         read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in own.column(c).to_pylist()])
-        low, high = read("low", np.uint8), read("high", np.uint8)
+        low, high = read("low", np.uint16), read("high", np.uint16)
         if key[0].as_py() < 0:
             column = np.arange(side + 1)
             later = (low[:, None] <= column) & (column + length <= high[:, None])

@@ -94,17 +94,18 @@ def with_references(pages: DataFrame, page_id: str, url: str, html: str) -> Data
     rows = pages.where(F.col(page_id).isNotNull()).select(
         F.col(page_id).cast("long").alias("page"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html")
     )
-    marks = rows.select("page", F.sha1("html").alias("sha"), F.octet_length("html").alias("size"))
+    rows = rows.withColumns({"sha": F.sha1("html"), "size": F.octet_length("html")})
+    marks = rows.select("page", "sha", "size")
     first = marks.groupBy("sha", "size").agg(F.min("page").alias("refers_to"), F.max("page").alias("last")).where("refers_to != last").drop("last")
-    revisits = marks.join(first, ["sha", "size"]).where("page != refers_to").select("page", "refers_to").distinct()
-    return rows.join(revisits, "page", "left")
+    revisits = marks.join(first, ["sha", "size"]).where("page != refers_to").distinct()
+    return rows.join(revisits, ["page", "sha", "size"], "left").drop("sha", "size")
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Write all pages as archives under ``folder``; returns the table of (path, records).
 
     The payload is the html in UTF-8; null is empty.  Rows with a null id are
-    left out.  Only archives in the returned table count: it is written once all
+    left out, and rows that share an id have a record each.  Only archives in the returned table count: it is written once all
     tasks are through, so files that a lost or repeated task left are never read.
     ``folder`` must be shared by all executors.
     """
@@ -112,8 +113,10 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     stored = pages.where(F.col(page_id).isNotNull() & F.col(html).isNotNull()).withColumn(page_id, F.col(page_id).cast("long"))
     chosen = stored.select(page_id).orderBy(F.xxhash64(page_id), page_id).limit(SAMPLE_RECORDS).collect()
+    # A piece from anywhere in the page, always the same one.
+    start = F.pmod(F.xxhash64(page_id), F.greatest(F.length(html) - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
     sample = stored.where(F.col(page_id).isin([r[0] for r in chosen])).select(
-        F.col(page_id).alias("page"), F.substring(html, 1, SAMPLE_CHARACTERS).alias("html")
+        F.col(page_id).alias("page"), F.substr(html, start, F.lit(SAMPLE_CHARACTERS)).alias("html")
     ).orderBy("page").collect()
     dictionary = build_dictionary([record(r.page, None, r.html.encode(), None, date) for r in sample])
 

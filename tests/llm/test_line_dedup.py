@@ -42,3 +42,9 @@ def test_whole_short_texts(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id(spark):
+    rows = [(1, "a\nb\nc"), (5, "a\nb\nc"), (5, "x\ny\nz"), (6, "p\nq\nr"), (6, "p\nq\nr")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, "a\nb\nc"), (5, ""), (5, "x\ny\nz"), (6, "p\nq\nr"), (6, "p\nq\nr")]

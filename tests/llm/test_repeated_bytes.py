@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from stockflow.llm import repeated_bytes
 
@@ -51,3 +52,13 @@ def test_copies_in_a_block_are_settled_but_for_the_oldest():
 
 def test_empty_table(spark):
     assert repeated_bytes.cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("length", [32, 200, 400])
+def test_other_lengths(spark, length):
+    rng = random.Random(length)
+    shared = "".join(rng.choices("abcdefgh ", k=900))
+    docs = [(1, shared), (2, "x" + shared[100:800] + "y" + shared[:150]), (3, shared[:length]), (4, shared[1:length])]
+    rows = spark.createDataFrame([(*d, "extra") for d in docs], "doc_id long, text string, block string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_bytes.cut_repeats(rows, length=length).collect()}
+    assert found == plain(docs, length)

@@ -53,3 +53,10 @@ def test_each_record_is_a_frame_after_the_dictionary(spark, scratch):
 def test_empty_table(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch + "/a")
     assert warc.read_archives(spark, scratch + "/a").count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, scratch):
+    rows = [(3, "u", "one"), (7, "u", "one"), (7, "u", "its own")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, sha string, html string").withColumnRenamed("sha", "url"), scratch + "/a")
+    found = sorted((r.page_id, r.record_type, r.html or "") for r in warc.read_archives(spark, scratch + "/a").collect())
+    assert found == [(3, "response", "one"), (7, "response", "its own"), (7, "revisit", "")]
