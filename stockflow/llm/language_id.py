@@ -26,9 +26,7 @@ SCRIPTS = ["latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "indic"
 SCRIPT_NAMES = sorted(set(SCRIPTS))
 SCRIPT_OF_BLOCK = np.array([SCRIPT_NAMES.index(s) for s in SCRIPTS])
 
-#: Signs such as fractions and raised digits, which are no letters but count as parts of words.
-NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 BUCKETS = 1 << 15
 BLOCK_CHARS = 1 << 22
@@ -47,6 +45,15 @@ class LanguageModel:
     written: np.ndarray  # by script and language: whether the language uses it
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    found = WORD.findall(text.lower())
+    if found and not "".join(found).isalpha():
+        # The pattern takes fractions and raised digits for letters.
+        found = [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
+    return found
+
+
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(buckets of all grams, first gram of each word, script of each word); words include their ends."""
     joined = "\x02" + "\x03\x02".join(words) + "\x03"
@@ -107,9 +114,24 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndar
     return path
 
 
+def steps(by_word: np.ndarray, words: np.ndarray, doc: np.ndarray, penalty: float) -> np.ndarray:
+    """Which words begin a step of the path; words of one step share a language on some best path.
+
+    Neighbouring words that one language fits best can be one step if all others
+    together lose more than ``penalty`` on them.  Then a path that changes between
+    two others in their midst gains by taking the best one for all of them, though
+    that is a change more.
+    """
+    best = by_word.argmax(axis=1)
+    second = np.partition(by_word, -2, axis=1)[:, -2] if by_word.shape[1] > 1 else np.full(len(by_word), -np.inf)
+    opens = np.concatenate([[True], (best[words[1:]] != best[words[:-1]]) | (doc[1:] != doc[:-1])])
+    sure = np.add.reduceat(second[words], np.flatnonzero(opens)) < -penalty
+    return opens | ~sure[np.cumsum(opens) - 1]
+
+
 def label_block(model: LanguageModel, texts: list[str], penalty: float) -> tuple[list, list, list]:
     """(language, score, spans) of each text."""
-    found = [WORD.findall(t.lower()) for t in texts]
+    found = [words_of(t) for t in texts]
     sizes = np.array([len(f) for f in found])
     languages, share, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
     if not sizes.sum():
@@ -119,7 +141,10 @@ def label_block(model: LanguageModel, texts: list[str], penalty: float) -> tuple
     by_word, known = word_scores(model, list(index))
     letters = np.array([len(w) for w in index])[words]
     doc = np.repeat(np.arange(len(texts)), sizes)
-    path = best_paths(by_word[words], sizes, penalty)
+    step = steps(by_word, words, doc, penalty)
+    opens = np.flatnonzero(step)
+    path = best_paths(np.add.reduceat(by_word[words], opens, axis=0), np.bincount(doc[opens], minlength=len(texts)), penalty)
+    path = path[np.cumsum(step) - 1]
     shape = len(texts), len(model.languages)
     weight = np.bincount(doc * shape[1] + path, letters * known[words], minlength=shape[0] * shape[1]).reshape(shape)
     top = weight.argmax(axis=1)
@@ -149,7 +174,7 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
             for language in batch.column("lang").unique():
                 mine = batch.filter(pa.compute.equal(batch.column("lang"), language)).column("text").to_pylist()
                 for _, texts in blocks(mine):
-                    words = [w for t in texts for w in WORD.findall(t.lower())]
+                    words = [w for t in texts for w in words_of(t)]
                     if words:
                         grams, _, script = word_grams(words)
                         n = np.concatenate([np.bincount(grams, minlength=BUCKETS), np.bincount(script, minlength=len(SCRIPT_NAMES))])
