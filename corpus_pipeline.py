@@ -32,7 +32,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of several equal rows."""
     ids = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    docs = docs.join(ids, "doc_id", "left_anti").unionByName(docs.join(ids, "doc_id", "left_semi").distinct())
+    if not ids.isEmpty():
+        docs = docs.join(ids, "doc_id", "left_anti").unionByName(docs.join(ids, "doc_id", "left_semi").distinct())
     groups = simhash.near_duplicates(docs, words=4, distance=4)
     copies = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
